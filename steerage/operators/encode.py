@@ -145,25 +145,35 @@ def ordinal_encode(prepared: DataFrame, vocab: Vocabulary) -> DataFrame:
     return prepared.select(R.ID, R.PART, *[vocab.code(f).alias(f) for f in vocab.values])
 
 
-def design_matrix(prepared: DataFrame, scaler: Standardizer, vocab: Vocabulary) -> DataFrame:
-    """Standardised numerics then one-hot blocks, as ``features array<double>``."""
+def design_slots(scaler: Standardizer, vocab: Vocabulary) -> list[Column]:
+    """The design vector's slots as columns: standardised numerics, then one-hot blocks."""
     slots = [scaler.column(c) for c in scaler.means]
     for f in vocab.values:
         slots += vocab.one_hot(f)
-    return prepared.select(R.ID, R.PART, F.array(*slots).alias("features"))
+    return slots
+
+
+def design_matrix(prepared: DataFrame, scaler: Standardizer, vocab: Vocabulary, keep=(R.ID, R.PART)) -> DataFrame:
+    """Standardised numerics then one-hot blocks, as ``features array<double>``."""
+    return prepared.select(*keep, F.array(*design_slots(scaler, vocab)).alias("features"))
 
 
 def design_terms(scaler: Standardizer, vocab: Vocabulary) -> list[str]:
     return list(scaler.means) + vocab.slot_names()
 
 
-def pack_model_inputs(prepared: DataFrame, scaler: Standardizer, vocab: Vocabulary) -> DataFrame:
-    """Network inputs: float numerics, integer codes (unseen -> mode code), label."""
+def network_inputs(scaler: Standardizer, vocab: Vocabulary) -> tuple[Column, Column]:
+    """(x_num float array, x_cat code array; unseen values take the mode's code)."""
     x_num = F.array(*[scaler.column(c).cast("float") for c in scaler.means])
     x_cat = F.array(*[vocab.code(f, unseen=vocab.mode_code(f)).cast("bigint") for f in vocab.values])
+    return x_num, x_cat
+
+
+def pack_model_inputs(prepared: DataFrame, scaler: Standardizer, vocab: Vocabulary, keep=(R.ID, R.PART)) -> DataFrame:
+    """Network inputs: float numerics, integer codes (unseen -> mode code), label."""
+    x_num, x_cat = network_inputs(scaler, vocab)
     return prepared.select(
-        R.ID,
-        R.PART,
+        *keep,
         x_num.alias("x_num"),
         x_cat.alias("x_cat"),
         F.col(R.LABEL).cast("float").alias("y"),
@@ -207,6 +217,6 @@ def unseen_categories(prepared: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 __all__ = [
     "Standardizer", "Vocabulary", "VocabularyTooLargeError", "standardize", "ordinal_encode",
-    "design_matrix", "design_terms", "pack_model_inputs", "feature_roles", "unseen_categories",
+    "design_matrix", "design_slots", "design_terms", "network_inputs", "pack_model_inputs", "feature_roles", "unseen_categories",
     "training_rows",
 ]

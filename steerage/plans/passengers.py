@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from steerage import recipe as R
 from steerage.functions import columns as C
 from steerage.operators import audit, impute, stats
+from steerage.session import run_dir
+from steerage.sources.sinks import write_table
 from steerage.sources.tables import read_passengers, read_table
 
 
@@ -126,14 +128,21 @@ def prepared(spark: SparkSession, base_dir: str, fit_part: str | None = None) ->
     return features
 
 
+def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    out = run_dir(spark, job)
+    write_table(df, out)
+    return spark.read.parquet(out)
+
+
 def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nine complete model features, statistics fitted on both parts."""
-    return prepared(spark, base_dir)
+    """Write the prepared table (nine complete features, statistics fitted on
+    both parts) after the null gate passes, and return it."""
+    return _written(spark, prepared(spark, base_dir), "prepared")
 
 
 def prepare_features_train_only(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nine complete model features, statistics fitted on labelled rows only."""
-    return prepared(spark, base_dir, fit_part=R.TRAIN)
+    """Write the prepared table with statistics fitted on labelled rows only."""
+    return _written(spark, prepared(spark, base_dir, fit_part=R.TRAIN), "prepared_train_only")
 
 
 def null_gate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +153,7 @@ def null_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def title_survival_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled passengers, survivors and median imputed age per title."""
-    train = prepare_features(spark, base_dir).where(F.col(R.PART) == R.TRAIN)
+    train = prepared(spark, base_dir).where(F.col(R.PART) == R.TRAIN)
     counts = train.groupBy("Title").agg(
         F.count(F.lit(1)).alias("passengers"),
         F.count_if(F.col(R.LABEL) == 1).alias("survived"),
@@ -154,13 +163,22 @@ def title_survival_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows and distinct versions per (part, id), conflicts, ids in both parts."""
-    return audit.dedupe_report(_tables(spark, base_dir))
+    """Rows and distinct versions per (part, id), conflicts, ids in both parts.
+
+    Also writes the deduplicated passenger table (ids with one version) and
+    quarantines every row of ids with conflicting versions.
+    """
+    tables = _tables(spark, base_dir)
+    clean, conflicted = audit.split_duplicates(tables)
+    out = run_dir(spark, "dedupe")
+    write_table(clean, f"{out}/passengers")
+    write_table(conflicted, f"{out}/conflicts")
+    return audit.dedupe_report(tables)
 
 
 def passenger_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(part, id, rule) for every broken value rule, with the row count."""
-    return audit.passenger_violations(read_passengers(spark, base_dir))
+    """Write and return (part, id, rule) for every broken value rule, with the row count."""
+    return _written(spark, audit.passenger_violations(read_passengers(spark, base_dir)), "violations")
 
 
 def train_predict_overlap(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -157,3 +157,10 @@ TRANSFORMER_EARLY_STOPPING_SQL = (
     + _early_stopping("ft_transformer", 5)
     + ")"
 )
+
+SAVE_BEST_PARAMS_SQL = _STATES + f"""
+SELECT study_id, family, trial_id, number, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY study_id, family ORDER BY value DESC, number ASC) AS rn
+  FROM states WHERE {_KNOWN_COMPLETE})
+WHERE rn = 1
+"""

@@ -14,6 +14,7 @@ CASES = [
     (J.optimization_history, Q.OPTIMIZATION_HISTORY_SQL),
     (J.resume_study, Q.RESUME_STUDY_SQL),
     (J.check_trial_params, Q.CHECK_TRIAL_PARAMS_SQL),
+    (J.save_best_params, Q.SAVE_BEST_PARAMS_SQL),
     (J.tree_early_stopping, Q.TREE_EARLY_STOPPING_SQL),
     (J.transformer_early_stopping, Q.TRANSFORMER_EARLY_STOPPING_SQL),
 ]
