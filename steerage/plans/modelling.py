@@ -116,7 +116,9 @@ def boosted_trees_early_stopping(spark: SparkSession, base_dir: str) -> DataFram
     features = prepared(spark, base_dir)
     vocab = encode.Vocabulary.fit(encode.training_rows(features))
     fit_rows, holdout = _labelled_split(features)
-    _, stop = trees.fit_trees_early_stopping(fit_rows, holdout, vocab, keep_model=False)
+    settings = trees.TreeSettings()
+    tuned = _tree_model(spark, fit_rows, vocab, settings)
+    _, stop = trees.fit_trees_early_stopping(fit_rows, holdout, vocab, settings, keep_model=False, fitted=tuned)
     schema = StructType(
         [StructField("best_round", IntegerType()), StructField("rounds_run", IntegerType()),
          StructField("best_loss", DoubleType())]

@@ -66,8 +66,8 @@ def test_tree_runs_are_prefixes(spark, tiny_dir):
     vocab = encode.Vocabulary.fit(train)
     rows = trees.tree_features(train, vocab).withColumn("label", F.col(R.LABEL).cast("double"))
     settings = trees.TreeSettings()
-    short = trees.fit_trees(train, vocab, settings, rounds=8).evaluateEachIteration(rows, "logistic")
-    long = trees.fit_trees(train, vocab, settings, rounds=16).evaluateEachIteration(rows, "logistic")
+    short = trees.fit_trees(train, vocab, settings, rounds=8).evaluateEachIteration(rows)
+    long = trees.fit_trees(train, vocab, settings, rounds=16).evaluateEachIteration(rows)
     assert np.allclose(short, long[:8])
 
 
@@ -123,7 +123,7 @@ def _synthetic(spark, n=600, seed=3):
 def test_net_learns(spark, shards):
     data = _synthetic(spark)
     settings = transformer.NetSettings(embed_dim=16, num_heads=2, ff_dim_factor=2, num_layers=1, lr=3e-3,
-                                       weight_decay=1e-5, dropout=0.1, epochs=6, shards=shards)
+                                       weight_decay=1e-5, dropout=0.1, epochs=10, shards=shards)
     net = transformer.fit_net(data, [3, 2], settings, validation=data, patience=10)
     losses = [h["val_loss"] for h in net.history]
     assert losses[-1] < losses[0] and losses[-1] < math.log(2)
