@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from steerage import recipe as R
 from steerage.functions import columns as C
-from steerage.operators.stats import exact_group_median, exact_median, lookup_join, most_frequent
+from steerage.operators.stats import (
+    MAX_BROADCAST_ROWS, collect_bounded, exact_group_median, exact_median, lookup_join, most_frequent,
+)
 
 
 def with_title(df: DataFrame, name: str = "Name") -> DataFrame:
@@ -85,14 +87,44 @@ def fit_imputation(derived: DataFrame, fit_rows: Column | None = None) -> Imputa
     """Fit the imputation statistics on ``derived`` rows matching ``fit_rows``.
 
     ``derived`` comes from ``derive_features``. With ``fit_rows=None`` all rows
-    are used (the statistics then see rows to predict as well).
+    are used (the statistics then see rows to predict as well). All four
+    statistics come from one pass: every row is exploded into tagged
+    (statistic, key, value) rows, counted per distinct value with a partial
+    aggregate, and the medians and the mode are read off the counts.
     """
     rows = derived if fit_rows is None else derived.where(fit_rows)
+    no_int, no_str = F.lit(None).cast("int"), F.lit(None).cast("string")
+
+    def stat(name: str, k1: Column, k2: Column, v: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("stat"), k1.cast("int").alias("k1"), k2.cast("string").alias("k2"),
+            v.cast("double").alias("v"),
+        )
+
+    tagged = rows.select(
+        F.explode(
+            F.array(
+                stat("age", F.col("Pclass"), F.col("Title"), F.col("Age")),
+                stat("age_all", no_int, no_str, F.col("Age")),
+                stat("fare", F.col("Pclass"), no_str, F.col("Fare")),
+                stat("port", no_int, F.col("Embarked"), F.lit(0.0)),
+            )
+        ).alias("s")
+    ).select("s.*")
+    tagged = tagged.where((F.col("stat") != "port") | F.col("k2").isNotNull())
+    found = collect_bounded(exact_group_median(tagged, ["stat", "k1", "k2"], "v"), MAX_BROADCAST_ROWS)
+    if found is None:
+        raise ValueError("too many (class, title) groups to fit imputation statistics")
+    spark = derived.sparkSession
+    ports = sorted((r for r in found if r["stat"] == "port"), key=lambda r: (-r["n_known"], r["k2"]))
+    overall = [r["median"] for r in found if r["stat"] == "age_all"]
+    age_rows = [(r["k1"], r["k2"], r["median"]) for r in found if r["stat"] == "age"]
+    fare_rows = [(r["k1"], r["median"]) for r in found if r["stat"] == "fare"]
     return ImputationModel(
-        embarked_mode=most_frequent(rows, "Embarked"),
-        global_age_median=exact_median(rows, "Age"),
-        age_medians=exact_group_median(rows, ["Pclass", "Title"], "Age", median_col="group_median").drop("n_known"),
-        fare_medians=exact_group_median(rows, ["Pclass"], "Fare", median_col="fare_median").drop("n_known"),
+        embarked_mode=ports[0]["k2"] if ports else None,
+        global_age_median=overall[0] if overall else None,
+        age_medians=spark.createDataFrame(age_rows, "Pclass int, Title string, group_median double"),
+        fare_medians=spark.createDataFrame(fare_rows, "Pclass int, fare_median double"),
     )
 
 
