@@ -93,3 +93,24 @@ def test_epoch_batches(spark, shards):
     assert order(0) != order(1)
     again = split.epoch_batches(df.repartition(4), epochs=4, batch_size=32, shards=shards, seed=42).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, out))
+
+
+def test_hot_identical_rows_split_exactly(spark, monkeypatch):
+    # Made-up rows: one passenger row repeated 500 times next to 300 distinct rows.
+    monkeypatch.setattr(split, "MAX_CHUNK", 7)
+    hot = [(5, 1, 30.0)] * 500
+    rest = [(100 + i, i % 2, float(i)) for i in range(300)]
+    df = spark.createDataFrame(hot + rest, "PassengerId long, Survived int, Age double")
+    out = split.stratified_split(df, fraction=0.2, seed=42).collect()
+    assert len(out) == 800
+    held = [r for r in out if r["split"] == "holdout"]
+    counts = {0: 150, 1: 650}
+    quotas = split.holdout_quotas(counts, 0.2)
+    assert {k: sum(1 for r in held if r["Survived"] == k) for k in (0, 1)} == quotas
+    assert sum(1 for r in out if r["PassengerId"] == 5) == 500
+    batches = split.epoch_batches(df, epochs=2, batch_size=32, shards=2, seed=1).collect()
+    for epoch in (0, 1):
+        for shard in (0, 1):
+            pos = sorted(r["position"] for r in batches if r["epoch"] == epoch and r["shard"] == shard)
+            assert pos == list(range(len(pos)))
+    assert len(batches) == 1600
