@@ -90,18 +90,17 @@ def passenger_preview(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
 
     ``orderBy().limit()`` plans as a distributed top-k (each task keeps n
     rows), never a full sort. Ties on the id are broken by the other columns
-    so the preview is stable.
+    so the preview is stable; the rank is a window over the 2n kept rows.
     """
-    out = None
+    order = [F.asc_nulls_first(c) for c in R.RAW_COLUMNS]
+    tops = None
     for part, df in tables.items():
         if R.LABEL not in df.columns:
             df = df.withColumn(R.LABEL, F.lit(None).cast("int"))
-        order = [F.asc_nulls_first(c) for c in R.RAW_COLUMNS]
-        top = df.select(*R.RAW_COLUMNS).orderBy(*order).limit(n)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        ranked = ranked.select(F.lit(part).alias("part"), "rank", *R.RAW_COLUMNS)
-        out = ranked if out is None else out.unionByName(ranked)
-    return out
+        top = df.select(*R.RAW_COLUMNS).orderBy(*order).limit(n).withColumn("part", F.lit(part))
+        tops = top if tops is None else tops.unionByName(top)
+    rank = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return tops.select("part", rank.alias("rank"), *R.RAW_COLUMNS)
 
 
 def train_predict_overlap(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
@@ -152,7 +151,8 @@ def split_duplicates(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame
     the second keeps every input row of ids that carry several versions.
     """
     versions = _distinct_versions(tables)
-    counted = versions.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(R.PART, R.ID)))
+    per_id = versions.groupBy(R.PART, R.ID).agg(F.count(F.lit(1)).alias("_versions"))
+    counted = versions.join(per_id, [R.PART, R.ID], "inner")
     clean = counted.where(F.col("_versions") == 1).select(R.PART, *R.RAW_COLUMNS)
     conflicting_ids = counted.where(F.col("_versions") > 1).select(R.PART, R.ID).distinct()
     rows = None
