@@ -121,7 +121,7 @@ def _synthetic(spark, n=600, seed=3):
 
 @pytest.mark.parametrize("shards", [1, 4])
 def test_net_learns(spark, shards):
-    data = _synthetic(spark)
+    data = _synthetic(spark, n=600 * shards)
     settings = transformer.NetSettings(embed_dim=16, num_heads=2, ff_dim_factor=2, num_layers=1, lr=3e-3,
                                        weight_decay=1e-5, dropout=0.1, epochs=10, shards=shards)
     net = transformer.fit_net(data, [3, 2], settings, validation=data, patience=10)
