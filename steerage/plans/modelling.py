@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, Str
 from pyspark.sql.utils import AnalysisException
 
 from steerage import recipe as R
-from steerage.operators import encode, linear, split, transformer, trees
+from steerage.operators import encode, linear, search, split, transformer, trees
 from steerage.plans.passengers import prepared
 from steerage.session import run_dir, stable_dir
 from steerage.sources.params import tuned_parameters
@@ -88,6 +88,41 @@ def score_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit.score(_design_with_label(rows, scaler, vocab))
 
 
+def tune_logistic_regression(spark: SparkSession, base_dir: str, n_trials: int = 30, seed: int = 42) -> DataFrame:
+    """Seeded random search of the linear model's penalty: each drawn trial is
+    fitted on the training side of the stratified holdout and scored by
+    holdout accuracy; one row per trial in trial order."""
+    features = prepared(spark, base_dir)
+    train = encode.training_rows(features)
+    scaler, vocab = encode.Standardizer.fit(train), encode.Vocabulary.fit(train)
+    fit_rows, holdout = _labelled_split(features)
+    design_fit = _design_with_label(fit_rows, scaler, vocab).persist()
+    design_hold = _design_with_label(holdout, scaler, vocab).persist()
+    terms = encode.design_terms(scaler, vocab)
+    width = len(terms)
+
+    def evaluate(params: dict) -> float:
+        fit = linear.fit_logistic(design_fit, terms, float(params["C"]))
+        z = fit.logit([F.col("features")[i] for i in range(width)])
+        hit = ((z > 0).cast("int") == F.col(R.LABEL)).cast("double")
+        return design_hold.agg(F.avg(hit)).first()[0]
+
+    space = read_table(spark, base_dir, "search_space")
+    drawn = search.draw_trials(spark, space, "logistic_regression", n_trials, seed)
+    results = search.run_trials(drawn, evaluate)
+    design_fit.unpersist()
+    design_hold.unpersist()
+    rows = [
+        (n, "logistic_regression", float(p["C"]), p.get("solver"), state, value)
+        for n, p, state, value, _ in results
+    ]
+    schema = StructType(
+        [StructField("number", IntegerType()), StructField("family", StringType()), StructField("C", DoubleType()),
+         StructField("solver", StringType()), StructField("state", StringType()), StructField("value", DoubleType())]
+    )
+    return spark.createDataFrame(rows, schema)
+
+
 # ---------------------------------------------------------------- boosted trees
 
 
@@ -98,7 +133,10 @@ def _tree_model(spark, fit_rows: DataFrame, vocab: encode.Vocabulary, settings:
         return GBTClassificationModel.load(path)
     except Exception:
         model = trees.fit_trees(fit_rows, vocab, settings)
-        model.write().overwrite().save(path)
+        try:
+            model.write().save(path)
+        except Exception:
+            pass  # an unreadable earlier save stays where it is; this model is still returned
         return model
 
 
@@ -170,7 +208,7 @@ def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSet
         return transformer.TrainedNet(shape, flat, json.loads(row["history"]))
     net = transformer.fit_net(packed_fit, _cards(vocab), settings)
     blob = net.flat.astype(np.float32).tobytes()
-    spark.createDataFrame([(bytearray(blob), json.dumps(net.history))], _WEIGHTS).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(bytearray(blob), json.dumps(net.history))], _WEIGHTS).write.mode("append").parquet(path)
     return net
 
 
@@ -337,7 +375,7 @@ def refit_predict_vote(spark: SparkSession, base_dir: str, file_id: int | None =
     vote = ((F.col("ft_transformer") + F.col("lightgbm") + F.col("logistic_regression")) >= 2).cast("int")
     out = labelled.withColumn(R.LABEL, vote)
     folder = run_dir(spark, "refit_predict_vote")
-    out.write.mode("overwrite").parquet(os.path.join(folder, "labels"))
+    out.write.mode("errorifexists").parquet(os.path.join(folder, "labels"))
     written = spark.read.parquet(os.path.join(folder, "labels"))
     for name in R.FAMILIES:
         write_predictions(written.select(R.ID, F.col(name).alias(R.LABEL)), os.path.join(folder, name))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steerage.operators import curves, trials
 from steerage.session import run_dir
+from steerage.sources.params import parameter_documents
 from steerage.sources.sinks import write_table
 from steerage.sources.tables import read_table
 
@@ -53,8 +54,13 @@ def check_trial_params(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def save_best_params(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Best completed trial per study and family."""
-    return trials.best_trials(trials.trial_states(_log(spark, base_dir)))
+    """Best completed trial per study and family; also writes each study's
+    winning parameters as a tuned-parameter document table."""
+    log = _log(spark, base_dir)
+    best = trials.best_trials(trials.trial_states(log))
+    out = run_dir(spark, "best_params")
+    write_table(parameter_documents(best, log), out)
+    return best
 
 
 def tree_early_stopping(spark: SparkSession, base_dir: str) -> DataFrame:

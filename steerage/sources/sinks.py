@@ -22,8 +22,11 @@ _PARTITION_TYPES = {"run_id": LongType(), "model": StringType()}
 
 
 def write_predictions(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write ``PassengerId,Survived`` CSV files, one folder per value of ``by``."""
-    writer = df.select(*by, R.ID, R.LABEL).write.mode("overwrite").option("header", True)
+    """Write ``PassengerId,Survived`` CSV files, one folder per value of ``by``.
+
+    Fails if ``path`` exists: nothing already there is replaced.
+    """
+    writer = df.select(*by, R.ID, R.LABEL).write.mode("errorifexists").option("header", True)
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)
@@ -38,7 +41,8 @@ def read_predictions(spark: SparkSession, path: str, by: Sequence[str] = ()) ->
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table; fails if ``path`` exists."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -159,3 +159,41 @@ def test_no_readable_document(spark):
     space = spark.createDataFrame([("lightgbm", "max_depth")], "family string, param string")
     with pytest.raises(NoReadableParametersError):
         tuned_parameters(files, space)
+
+
+def test_parameter_documents_round_trip(spark, tiny_dir):
+    from steerage.operators import trials
+    from steerage.sources.params import parameter_documents, tuned_parameters
+
+    log = spark.read.parquet(f"{tiny_dir}/trial_log.parquet")
+    space = spark.read.parquet(f"{tiny_dir}/search_space.parquet")
+    best = trials.best_trials(trials.trial_states(log))
+    docs = parameter_documents(best, log)
+    back = {(r["file_id"], r["family"], r["param"]): r for r in tuned_parameters(docs, space).collect()}
+    params = {r["trial_id"]: r["params"].asDict() for r in log.select("trial_id", "params").collect()}
+    checked = 0
+    for b in best.collect():
+        for (study, family, param), r in back.items():
+            if study == b["study_id"] and family == b["family"]:
+                want = params[b["trial_id"]][param]
+                got = r["text"] if isinstance(want, str) else r["value"]
+                assert got == pytest.approx(want), (family, param)
+                checked += 1
+    assert checked > 0
+
+
+def test_read_passenger_csv(spark, tiny_dir, scratch_dir):
+    from steerage.sources.passenger_csv import read_passenger_csv
+
+    # Made-up CSV text with quoting, doubled quotes, missing-value tokens and a padded number.
+    path = os.path.join(scratch_dir, "passengers.csv")
+    with open(path, "w") as fh:
+        fh.write("PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked,Extra\n")
+        fh.write('1,0,3,"Ash, Mr. ""Bo""",male,22,1,0,A/5 21171, 7.25 ,,S,x\n')
+        fh.write("2,1,1,Bay Mrs. C,female,NA,1,0,PC 17599,71.2833,C85,N/A,y\n")
+        fh.write("3,1,3,Cole Miss. L,female,about 26,0,0,STON,nan,,S,z\n")
+    rows = {r["PassengerId"]: r for r in read_passenger_csv(spark, path).collect()}
+    assert rows[1]["Name"] == 'Ash, Mr. "Bo"' and rows[1]["Fare"] == 7.25 and rows[1]["Cabin"] is None
+    assert rows[2]["Age"] is None and rows[2]["Embarked"] is None and rows[2]["Survived"] == 1
+    assert rows[3]["Age"] is None and rows[3]["Fare"] is None
+    assert read_passenger_csv(spark, path).columns == [n for n, _ in manifest.MANIFEST_COLUMNS]

@@ -140,3 +140,25 @@ def test_net_inference_matches_plain_forward(spark):
     for r in data.collect():
         z, _ = N.forward(shape, params, np.array([r["x_num"]], np.float32), np.array([r["x_cat"]]))
         assert got[r[R.ID]] == pytest.approx(float(z[0]), rel=1e-5, abs=1e-5)
+
+
+def test_trial_draws_are_seeded_and_in_range(spark, tiny_dir):
+    from steerage.operators import search
+
+    space = spark.read.parquet(f"{tiny_dir}/search_space.parquet")
+    a = search.draw_trials(spark, space, "ft_transformer", 40, seed=3).orderBy("number").collect()
+    b = search.draw_trials(spark, space, "ft_transformer", 40, seed=3).orderBy("number").collect()
+    c = search.draw_trials(spark, space, "ft_transformer", 40, seed=4).orderBy("number").collect()
+    assert [r["params"] for r in a] == [r["params"] for r in b] and [r["params"] for r in a] != [r["params"] for r in c]
+    for r in a:
+        p = r["params"]
+        assert p["embed_dim"] in ("128", "192", "256") and p["num_heads"] in ("4", "8")
+        assert 2 <= int(p["num_layers"]) <= 5 and 1e-5 <= float(p["lr"]) <= 1e-3
+        assert 0.0 <= float(p["dropout"]) <= 0.4
+        assert r["state"] == "PENDING"
+
+
+def test_search_records_each_trial(spark, tiny_dir):
+    out = M.tune_logistic_regression(spark, tiny_dir, n_trials=3).collect()
+    assert [r["number"] for r in out] == [0, 1, 2]
+    assert all(r["state"] == "COMPLETE" and 0.5 < r["value"] <= 1.0 and 1e-4 <= r["C"] <= 100 for r in out)
