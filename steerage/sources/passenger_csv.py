@@ -30,14 +30,13 @@ def read_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     columns = []
     for name, dtype in MANIFEST_COLUMNS:
         if name not in raw.columns:
             columns.append(F.lit(None).cast(dtype).alias(name))
             continue
         text = F.col(name) if isinstance(dtype, StringType) else F.trim(F.col(name))
-        present = F.when(~F.array_contains(tokens, F.coalesce(text, F.lit(""))), text)
+        present = F.when(~F.coalesce(text, F.lit("")).isin(*NULL_TOKENS), text)
         if isinstance(dtype, StringType):
             columns.append(present.alias(name))
         else:

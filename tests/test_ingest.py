@@ -133,9 +133,9 @@ def test_resumable_ingest(spark, odd_dir, scratch_dir):
     assert J.resumable_ingest(spark, lines, out, files_per_commit=1, max_commits=1) == 1
     # A stopped run may leave a later file half written: fake one.
     pending = sorted(r["file_id"] for r in lines.select("file_id").distinct().collect())[1]
-    half = accepted.where(f"file_id = {pending}").limit(2)
+    half = manifest.parse_lines(lines).where(f"file_id = {pending}").limit(2)
     half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(
-        os.path.join(out, "passengers")
+        os.path.join(out, "parsed")
     )
     J.resumable_ingest(spark, lines, out, files_per_commit=1)
     got_ok, got_bad = J.read_ingested(spark, out)
