@@ -7,7 +7,6 @@ applied to every prepared row. Splits and mini-batches take the labelled rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from steerage import recipe as R
 from steerage.operators import encode, split

@@ -51,10 +51,6 @@ def _labelled_split(features: DataFrame, fraction: float = 0.2, seed: int = 42)
     return marked.where(F.col("split") == "train").drop("split"), marked.where(F.col("split") == "holdout").drop("split")
 
 
-def _accuracy(df: DataFrame, predicted: str, truth: str = R.LABEL) -> float:
-    return float(df.agg(F.avg((F.col(predicted) == F.col(truth)).cast("double"))).first()[0])
-
-
 # ------------------------------------------------------------ logistic regression
 
 

@@ -134,15 +134,24 @@ def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _prepared_table(spark: SparkSession, base_dir: str, fit_part: str | None, job: str) -> DataFrame:
+    """Compute the features once, write them, then gate on the written table
+    (a columnar scan), failing the job if any feature is still missing."""
+    features = impute.prepare_features(read_passengers(spark, base_dir), fit_part)
+    written = _written(spark, features, job)
+    audit.null_gate(written)
+    return written
+
+
 def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the prepared table (nine complete features, statistics fitted on
-    both parts) after the null gate passes, and return it."""
-    return _written(spark, prepared(spark, base_dir), "prepared")
+    both parts), check it with the null gate, and return it."""
+    return _prepared_table(spark, base_dir, None, "prepared")
 
 
 def prepare_features_train_only(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the prepared table with statistics fitted on labelled rows only."""
-    return _written(spark, prepared(spark, base_dir, fit_part=R.TRAIN), "prepared_train_only")
+    return _prepared_table(spark, base_dir, R.TRAIN, "prepared_train_only")
 
 
 def null_gate(spark: SparkSession, base_dir: str) -> DataFrame:
