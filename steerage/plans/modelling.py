@@ -96,9 +96,11 @@ def tune_logistic_regression(spark: SparkSession, base_dir: str, n_trials: int =
     design_hold = _design_with_label(holdout, scaler, vocab).persist()
     terms = encode.design_terms(scaler, vocab)
     width = len(terms)
+    previous: list[linear.LinearFit] = []
 
     def evaluate(params: dict) -> float:
-        fit = linear.fit_logistic(design_fit, terms, float(params["C"]))
+        fit = linear.fit_logistic(design_fit, terms, float(params["C"]), start=previous[-1] if previous else None)
+        previous.append(fit)
         z = fit.logit([F.col("features")[i] for i in range(width)])
         hit = ((z > 0).cast("int") == F.col(R.LABEL)).cast("double")
         return design_hold.agg(F.avg(hit)).first()[0]

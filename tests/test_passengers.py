@@ -122,3 +122,14 @@ def test_edge_rows(spark):
         r = out[pid]
         assert (r["Age"], r["Fare"], r["FamilySize"], r["IsAlone"], r["Embarked"], r["Title"], r["Deck"]) == (
             age, fare, fs, alone, emb, title, deck), pid
+
+
+def test_lookup_join_beyond_the_broadcast_bound(spark):
+    from steerage.operators.stats import lookup_join
+
+    # Made-up rows: a lookup table larger than the bound takes the shuffle-join path.
+    big = spark.range(100).selectExpr("id % 10 AS k", "id AS v")
+    small = spark.range(10).selectExpr("id AS k", "id * 2 AS w")
+    checked = {r["v"]: r["w"] for r in lookup_join(big, small, ["k"], max_rows=5).collect()}
+    broadcast = {r["v"]: r["w"] for r in lookup_join(big, small, ["k"], max_rows=50).collect()}
+    assert checked == broadcast == {v: (v % 10) * 2 for v in range(100)}
