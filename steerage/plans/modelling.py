@@ -84,7 +84,9 @@ def score_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit.score(_design_with_label(rows, scaler, vocab))
 
 
-def tune_logistic_regression(spark: SparkSession, base_dir: str, n_trials: int = 30, seed: int = 42) -> DataFrame:
+def tune_logistic_regression(
+    spark: SparkSession, base_dir: str, n_trials: int = 30, seed: int = 42, parallelism: int = 4
+) -> DataFrame:
     """Seeded random search of the linear model's penalty: each drawn trial is
     fitted on the training side of the stratified holdout and scored by
     holdout accuracy; one row per trial in trial order."""
@@ -107,7 +109,7 @@ def tune_logistic_regression(spark: SparkSession, base_dir: str, n_trials: int =
 
     space = read_table(spark, base_dir, "search_space")
     drawn = search.draw_trials(spark, space, "logistic_regression", n_trials, seed)
-    results = search.run_trials(drawn, evaluate)
+    results = search.run_trials(drawn, evaluate, parallelism)
     design_fit.unpersist()
     design_hold.unpersist()
     rows = [
