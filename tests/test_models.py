@@ -162,3 +162,17 @@ def test_search_records_each_trial(spark, tiny_dir):
     out = M.tune_logistic_regression(spark, tiny_dir, n_trials=3).collect()
     assert [r["number"] for r in out] == [0, 1, 2]
     assert all(r["state"] == "COMPLETE" and 0.5 < r["value"] <= 1.0 and 1e-4 <= r["C"] <= 100 for r in out)
+
+
+def test_three_families_label_every_row(spark, tiny_dir):
+    features = prepared(spark, tiny_dir)
+    fit_rows, holdout = M._labelled_split(features)
+    small = {
+        "trees": trees.TreeSettings(rounds=5),
+        "net": transformer.NetSettings(embed_dim=8, num_heads=2, ff_dim_factor=2, num_layers=1, epochs=2, shards=2),
+    }
+    families = M.fit_families(spark, features, fit_rows, small)
+    out = families.label(holdout, [R.ID, R.LABEL]).collect()
+    assert len(out) == holdout.count()
+    for r in out:
+        assert {r["ft_transformer"], r["lightgbm"], r["logistic_regression"]} <= {0, 1}
