@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -287,24 +286,22 @@ class FittedFamilies:
 def fit_families(spark: SparkSession, features: DataFrame, fit_rows: DataFrame, settings: dict | None = None) -> FittedFamilies:
     """Fit the three families on ``fit_rows``; encoders come from all labelled rows.
 
-    The three fits are independent, so they run as concurrent Spark jobs
-    from driver threads: the boosted trees' many small per-level jobs
-    overlap the network's epochs.
+    The fits run one after another: under the default FIFO scheduler, the
+    boosted trees' many small per-level jobs would otherwise queue behind
+    the network's long CPU-bound tasks.
     """
     settings = settings or {}
     train = encode.training_rows(features)
     scaler, vocab = encode.Standardizer.fit(train), encode.Vocabulary.fit(train)
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        lin = pool.submit(
-            linear.fit_logistic, _design_with_label(fit_rows, scaler, vocab), encode.design_terms(scaler, vocab),
-            settings.get("C", linear.TUNED_C),
-        )
-        tree_model = pool.submit(_tree_model, spark, fit_rows, vocab, settings.get("trees", trees.TreeSettings()))
-        net = pool.submit(
-            _net_model, spark, encode.pack_model_inputs(fit_rows, scaler, vocab), vocab,
-            settings.get("net", transformer.NetSettings()),
-        )
-        return FittedFamilies(scaler, vocab, lin.result(), tree_model.result(), net.result())
+    lin = linear.fit_logistic(
+        _design_with_label(fit_rows, scaler, vocab), encode.design_terms(scaler, vocab),
+        settings.get("C", linear.TUNED_C),
+    )
+    tree_model = _tree_model(spark, fit_rows, vocab, settings.get("trees", trees.TreeSettings()))
+    net = _net_model(
+        spark, encode.pack_model_inputs(fit_rows, scaler, vocab), vocab, settings.get("net", transformer.NetSettings())
+    )
+    return FittedFamilies(scaler, vocab, lin, tree_model, net)
 
 
 def holdout_model_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
