@@ -164,7 +164,8 @@ def _prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _stars(reps: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
-    """Links of each row to the first row that it hangs together with."""
+    """Links of each row to the first row that it hangs together with. Rows come
+    sorted by text, so that the buckets of a group name the same few texts."""
     roots = local_minima(left, right, len(reps))
     linked = np.flatnonzero(roots != np.arange(len(reps)))
     return pd.DataFrame({"a": reps[linked], "b": reps[roots[linked]]})
@@ -230,13 +231,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     reps = worded.withColumnRenamed("doc_id", "rep").join(texts, ["rep", "key1", "key2"]).dropDuplicates(["rep"])
     banded = reps.select("rep", F.explode("bands").alias("band"))
     busy = _in_blocks(banded, "band").join(reps.select("rep", "signature"), "rep")
-    sorted_buckets = busy.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    sorted_buckets = busy.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "rep")
     hanging = components(sorted_buckets.select("band", "low", "high", "own", "rep", "signature").mapInPandas(_prune, "a long, b long"), "near-candidates")
 
     members = hanging.withColumnRenamed("node", "rep").join(texts.select("rep", "copies"), "rep")
     sets = rows.withColumnRenamed("doc_id", "rep").join(members, "rep").dropDuplicates(["rep"]).select("rep", "copies", "root", "text")
     blocks = _in_blocks(sets.mapInArrow(_sets, "rep long, copies long, root long, shingles binary"), "root")
-    sorted_blocks = blocks.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
+    sorted_blocks = blocks.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "rep")
     compared = written(sorted_blocks.select("root", "low", "high", "own", "rep", "copies", "shingles").mapInPandas(_verify, "rep long, near long, links long"), "near-links")
 
     links = compared.groupBy("rep").agg(F.sum("links").alias("links"))
