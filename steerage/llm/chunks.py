@@ -16,43 +16,55 @@ _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 
 
 def cut(text: str) -> list[str]:
-    """Pieces whose encodings, joined in order, are the text's encoding."""
-    if "\0" in text or _LONG_SPACE.search(text):
-        return [text]
+    """The pieces of a text without NUL characters."""
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
+def _plain(piece: str) -> bool:
+    """Whether a piece can't be part of a longer run of white space."""
+    return piece == "\n" or len(piece.split()) == 1 and not piece[-1].isspace() and (piece[0] == " " or not piece[0].isspace())
+
+
 class Memo:
     """Encodes texts piece by piece and remembers the ids of pieces it has met.
 
     ``split`` finds the pre-tokens of a piece and ``encode_one`` turns one
-    pre-token into the bytes of its ids. At most ``limit`` pieces and ``limit``
-    pre-tokens of up to 64 characters are kept; a full memory starts anew,
-    which changes speed only."""
+    pre-token into the bytes of its ids. At most ``limit`` plain pieces of up to
+    64 characters are kept; a full memory starts anew, which changes speed only."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode_one: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, split: Callable[[str], list[str]], encode_one: Callable[[str], bytes], limit: int = 1_500_000):
         self.split, self.encode_one, self.limit = split, encode_one, limit
-        self.pieces: dict[str, bytes] = {}
-        self.tokens: dict[str, bytes] = {}
-
-    def _keep(self, memory: dict[str, bytes], key: str, ids: bytes) -> bytes:
-        if len(key) <= 64:
-            if len(memory) >= self.limit:
-                memory.clear()
-            memory[key] = ids
+        self.known: dict[str, bytes] = {}
+
+    def _keep(self, piece: str, ids: bytes) -> bytes:
+        if len(piece) <= 64 and _plain(piece):
+            if len(self.known) >= self.limit:
+                self.known.clear()
+            self.known[piece] = ids
         return ids
 
+    def _token(self, token: str) -> bytes:
+        ids = self.known.get(token)
+        return self._keep(token, self.encode_one(token)) if ids is None else ids
+
     def _piece(self, piece: str) -> bytes:
-        ids = []
-        for token in self.split(piece):
-            known = self.tokens.get(token)
-            ids.append(self._keep(self.tokens, token, self.encode_one(token)) if known is None else known)
-        return self._keep(self.pieces, piece, b"".join(ids))
+        # Most pieces are a word, or a word and a point or comma.
+        worded = piece[:1] == " " or piece[:1].isalpha()
+        if worded and piece[1:].isalpha():
+            return self._token(piece)
+        if worded and piece[-1] in ".,!?;:" and piece[1:-1].isalpha():
+            return self._keep(piece, self._token(piece[:-1]) + self._token(piece[-1]))
+        return self._keep(piece, b"".join(map(self._token, self.split(piece))))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
+        if "\0" in text:
+            return self._piece(text)
         pieces = cut(text)
-        ids = list(map(self.pieces.get, pieces))
+        ids = list(map(self.known.get, pieces))
         if None in ids:
+            new = {piece for piece, known in zip(pieces, ids, strict=True) if known is None}
+            if not all(piece and _plain(piece) for piece in new) and _LONG_SPACE.search(text):
+                return self._piece(text)
             ids = [self._piece(piece) if known is None else known for piece, known in zip(pieces, ids, strict=True)]
         return b"".join(ids)

@@ -159,7 +159,10 @@ def _memo(tokenizer_json: str) -> Memo:
         tokenize, letters = tokenizer.model.tokenize, _byte_letters()
 
         def encode_one(token: str) -> bytes:
-            spelled = token.encode().decode("latin-1").translate(letters)
+            if token.isascii() and token.isprintable():
+                spelled = token.replace(" ", letters[0x20])
+            else:
+                spelled = token.encode().decode("latin-1").translate(letters)
             return array("H", [found.id for found in tokenize(spelled)]).tobytes()
 
         _memos.clear()
