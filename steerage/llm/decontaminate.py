@@ -36,10 +36,18 @@ _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _UNIT_HASHES = np.unique(find_words(pa.array([" ".join(UNITS)]), _BREAKS, lower=True).hashes)
 
 
+def _whole_numbers(data: np.ndarray) -> np.ndarray:
+    """Bytes with points and commas inside numbers made digits: 3,500 is one number."""
+    digit = _DIGIT[data]
+    inner = np.zeros(len(data), dtype=bool)
+    inner[1:-1] = ((data[1:-1] == 0x2C) | (data[1:-1] == 0x2E)) & digit[:-2] & digit[2:]
+    return np.where(inner, np.uint8(0x30), data)
+
+
 def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template words of a batch, the hashes of the words themselves, and the
     word numbers at which each text begins."""
-    words = find_words(texts, _BREAKS, lower=True)
+    words = find_words(texts, _BREAKS, lower=True, change=_whole_numbers)
     data, starts, ends = words.data, words.starts, words.ends
     small = lowered(data) != data
     sums = np.concatenate([np.zeros((3, 1), np.int64), np.cumsum([_DIGIT[data], small, _STOP[data]], axis=1)], axis=1)

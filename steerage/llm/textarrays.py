@@ -7,7 +7,7 @@ once, so the cost per word is a few array operations and no Python object.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,10 +68,12 @@ class Words:
         return np.repeat(np.arange(len(self.borders) - 1), np.diff(self.borders))
 
 
-def find_words(texts: pa.Array, spaces: np.ndarray = SPACES, lower: bool = False) -> Words:
+def find_words(texts: pa.Array, spaces: np.ndarray = SPACES, lower: bool = False, change: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
     """Split every text of the batch at the bytes marked in ``spaces``; with
-    ``lower``, capitals count as small letters in the hashes."""
+    ``lower``, capitals count as small letters in the hashes. ``change`` may
+    replace bytes beforehand."""
     data, offsets = utf8_bytes(texts)
+    data = data if change is None else change(data)
     inside = np.zeros(len(data) + 2, dtype=bool)
     np.logical_not(spaces[data], out=inside[1:-1])
     opens = inside[1:] & ~inside[:-1]
