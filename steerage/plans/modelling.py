@@ -194,8 +194,10 @@ def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSet
     """Load the network trained with these settings on these rows, or train and save it.
 
     Weights are stored as one Parquet row (bytes and the history as JSON), so
-    the cache works on any file system Spark can write to.
+    the cache works on any file system Spark can write to. At most about
+    ``transformer.TRAINING_ROWS`` of the rows are fitted on.
     """
+    packed_fit = transformer.bounded(packed_fit)
     key = _key("net", vars(settings), _cards(vocab), fingerprint(packed_fit))
     path = stable_dir(spark, "models", f"net_{key}")
     shape = settings.shape(len(R.NUMERIC_FEATURES), _cards(vocab))
@@ -213,7 +215,7 @@ def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSet
 
 
 def train_tabular_transformer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train the tuned transformer on all labelled rows for 30 epochs; return
+    """Train the tuned transformer on labelled rows for 30 epochs; return
     each epoch's mean training loss and the final training accuracy."""
     features = prepared(spark, base_dir)
     packed, vocab = _packed(features)
@@ -240,11 +242,10 @@ def transformer_batch_inference(spark: SparkSession, base_dir: str) -> DataFrame
 def transformer_validation_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-epoch training loss and holdout loss and accuracy, stopping after 5 idle epochs."""
     features = prepared(spark, base_dir)
-    packed, vocab = _packed(features)
-    labelled = packed.where(F.col(R.PART) == R.TRAIN).withColumn(R.LABEL, F.col("y").cast("int"))
-    marked = split.stratified_split(labelled, fraction=0.2, seed=42).persist()
-    fit_rows = marked.where(F.col("split") == "train")
-    holdout = marked.where(F.col("split") == "holdout")
+    train = encode.training_rows(features)
+    scaler, vocab = encode.Standardizer.fit(train), encode.Vocabulary.fit(train)
+    fit_rows, holdout = (encode.pack_model_inputs(rows, scaler, vocab) for rows in _labelled_split(features))
+    fit_rows = transformer.bounded(fit_rows)
     net = transformer.fit_net(fit_rows, _cards(vocab), transformer.NetSettings(), validation=holdout, patience=5)
     schema = StructType(
         [StructField("epoch", IntegerType()), StructField("train_loss", DoubleType()),

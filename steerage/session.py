@@ -7,6 +7,7 @@ setting gets a fresh temporary folder, which then becomes its checkpoint dir.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,6 +37,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def stable_dir(spark: SparkSession, job: str, key: str) -> str:
     """The same folder for every run of ``job`` over the input named by ``key``,
-    so a restarted job finds what an earlier run committed."""
-    safe = "".join(ch if ch.isalnum() else "_" for ch in key)[-120:]
-    return os.path.join(shared_dir(spark), "steerage", job, safe)
+    so a restarted job finds what an earlier run committed. Different keys never
+    share a folder."""
+    return os.path.join(shared_dir(spark), "steerage", job, hashlib.sha256(key.encode()).hexdigest())

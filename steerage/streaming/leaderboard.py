@@ -1,44 +1,32 @@
 """Best trial per study and family, kept current while trial records stream in.
 
-Completed trials with a known value feed a streaming ``max`` over
-(value, -number, trial_id): the highest value wins, ties go to the lowest
-trial number; late rows still count and exact repeats change nothing.
+The stream keeps each trial's current state, resolved as in the batch job: a
+terminal row beats a start row and a later one an earlier one. The leaders are
+taken from these states, so a result that a later row replaced can't lead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from steerage.functions import columns as C
+from steerage.operators.trials import STATE_COLUMNS, best_trials, trial_states
 from steerage.streaming.common import batch_writer, latest_rows, run_until_drained
 
-LEADER_SCHEMA = StructType(
+STATE_SCHEMA = StructType(
     [
-        StructField("study_id", LongType()), StructField("family", StringType()),
-        StructField("trial_id", LongType()), StructField("number", IntegerType()),
-        StructField("value", DoubleType()),
+        StructField("trial_id", LongType()), StructField("study_id", LongType()), StructField("family", StringType()),
+        StructField("number", IntegerType()), StructField("state", StringType()), StructField("value", DoubleType()),
+        StructField("started_at", TimestampNTZType()), StructField("finished_at", TimestampNTZType()),
+        StructField("logged_at", TimestampNTZType()),
     ]
 )
 
 
-def leader_state(log: DataFrame) -> DataFrame:
-    done = log.where((F.col("state") == "COMPLETE") & C.is_known("value"))
-    return done.groupBy("study_id", "family").agg(
-        F.max(F.struct("value", (-F.col("number")).alias("neg_number"), "trial_id")).alias("_w")
-    )
-
-
-def leaders_of(state: DataFrame) -> DataFrame:
-    return state.select(
-        "study_id", "family", "_w.trial_id", (-F.col("_w.neg_number")).cast("int").alias("number"), "_w.value"
-    )
-
-
 def run_stream_leaderboard(log_stream: DataFrame, out: str, checkpoint: str) -> None:
-    run_until_drained(leader_state(log_stream), checkpoint, batch_writer(out, leaders_of))
+    """Keep the state of every trial seen in ``log_stream`` in the table ``out``."""
+    run_until_drained(trial_states(log_stream), checkpoint, batch_writer(out, lambda states: states.select(*STATE_COLUMNS)))
 
 
 def read_leaderboard(spark, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["study_id", "family"], LEADER_SCHEMA)
+    return best_trials(latest_rows(spark, out, ["trial_id"], STATE_SCHEMA))

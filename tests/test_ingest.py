@@ -197,3 +197,21 @@ def test_read_passenger_csv(spark, tiny_dir, scratch_dir):
     assert rows[2]["Age"] is None and rows[2]["Embarked"] is None and rows[2]["Survived"] == 1
     assert rows[3]["Age"] is None and rows[3]["Fare"] is None
     assert read_passenger_csv(spark, path).columns == [n for n, _ in manifest.MANIFEST_COLUMNS]
+
+
+def test_fields_of_any_length_are_split(spark):
+    from pyspark.sql import functions as F
+
+    from steerage.sources.manifest import WELL_FORMED, split_fields
+
+    long = '"' + 'x""' * 50_000 + '"'
+    rows = spark.createDataFrame([(f"1,{long},2",), (f"1,{long[:-1]},2",)], "line string")
+    good, bad = rows.select(F.col("line").rlike(WELL_FORMED).alias("ok"), F.when(F.col("line").rlike(WELL_FORMED), F.size(split_fields(F.col("line")))).alias("n")).collect()
+    assert (good.ok, good.n, bad.ok) == (True, 3, False)
+
+
+def test_inputs_with_like_names_have_folders_of_their_own(spark):
+    from steerage.session import stable_dir
+
+    keys = ["/data/a-b", "/data/a_b", "/x" + "/long" * 60, "/y" + "/long" * 60]
+    assert len({stable_dir(spark, "job", key) for key in keys}) == len(keys)

@@ -54,3 +54,20 @@ def test_patience_rule(spark):
     assert row["reported_accuracy"] == pytest.approx(0.508)
     row = curves.stopping_points(curves.validation_curve(_curve(spark, [nan, nan])), 5).first()
     assert (row["best_step"], row["stopped_step"]) == (None, 1)
+
+
+def test_the_latest_end_row_decides_a_trial(spark):
+    from datetime import datetime
+
+    from steerage.operators.trials import trial_states
+
+    day = lambda number: datetime(2026, 1, number)
+    rows = [
+        (1, 1, "lightgbm", 0, "FAIL", None, day(1), day(2), day(2)), (1, 1, "lightgbm", 0, "COMPLETE", 0.7, day(1), day(3), day(3)),
+        (2, 1, "lightgbm", 1, "COMPLETE", 0.9, day(1), day(2), day(2)), (2, 1, "lightgbm", 1, "COMPLETE", 0.7, day(1), day(3), day(3)),
+        (2, 1, "lightgbm", 1, "RUNNING", None, day(1), None, day(9)),
+    ]
+    schema = "trial_id long, study_id long, family string, number int, state string, value double, started_at timestamp_ntz, finished_at timestamp_ntz, logged_at timestamp_ntz"
+    for order in (rows, rows[::-1]):
+        states = trial_states(spark.createDataFrame(order, schema)).orderBy("trial_id").collect()
+        assert [(row.state, row.value) for row in states] == [("COMPLETE", 0.7), ("COMPLETE", 0.7)]
