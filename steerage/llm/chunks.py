@@ -13,6 +13,8 @@ from collections.abc import Callable
 
 #: White space runs that one token may span; texts with such runs stay whole.
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+#: Signs that never join the word in front of them.
+PUNCTUATION = tuple(".,!?;:")
 
 
 def cut(text: str) -> list[str]:
@@ -25,7 +27,7 @@ def _plain(piece: str) -> bool:
     return piece == "\n" or len(piece.split()) == 1 and not piece[-1].isspace() and (piece[0] == " " or not piece[0].isspace())
 
 
-class Memo:
+class Memo(dict):
     """Encodes texts piece by piece and remembers the ids of pieces it has met.
 
     ``split`` finds the pre-tokens of a piece and ``encode_one`` turns one
@@ -33,38 +35,34 @@ class Memo:
     64 characters are kept; a full memory starts anew, which changes speed only."""
 
     def __init__(self, split: Callable[[str], list[str]], encode_one: Callable[[str], bytes], limit: int = 1_500_000):
+        super().__init__()
         self.split, self.encode_one, self.limit = split, encode_one, limit
-        self.known: dict[str, bytes] = {}
+        #: Whether the text at hand has a piece that may belong to longer white space.
+        self.unsure = False
 
-    def _keep(self, piece: str, ids: bytes) -> bytes:
-        if len(piece) <= 64 and _plain(piece):
-            if len(self.known) >= self.limit:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
-
-    def _token(self, token: str) -> bytes:
-        ids = self.known.get(token)
-        return self._keep(token, self.encode_one(token)) if ids is None else ids
-
-    def _piece(self, piece: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes:
+        """The ids of a piece met for the first time, or never kept."""
         # Most pieces are a word, or a word and a point or comma.
-        worded = piece[:1] == " " or piece[:1].isalpha()
-        if worded and piece[1:].isalpha():
-            return self._token(piece)
-        if worded and piece[-1] in ".,!?;:" and piece[1:-1].isalpha():
-            return self._keep(piece, self._token(piece[:-1]) + self._token(piece[-1]))
-        return self._keep(piece, b"".join(map(self._token, self.split(piece))))
+        word = piece[1:] if piece[:1] == " " else piece
+        if word.isalpha():
+            ids, plain = self.encode_one(piece), True
+        elif word[-1:] in PUNCTUATION and word[:-1].isalpha():
+            ids, plain = self[piece[:-1]] + self[piece[-1]], True
+        else:
+            plain = _plain(piece)
+            ids = b"".join([self.get(token) or self.encode_one(token) for token in self.split(piece)])
+        if not plain:
+            self.unsure = True
+        elif len(piece) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         if "\0" in text:
-            return self._piece(text)
-        pieces = cut(text)
-        ids = list(map(self.known.get, pieces))
-        if None in ids:
-            new = {piece for piece, known in zip(pieces, ids, strict=True) if known is None}
-            if not all(piece and _plain(piece) for piece in new) and _LONG_SPACE.search(text):
-                return self._piece(text)
-            ids = [self._piece(piece) if known is None else known for piece, known in zip(pieces, ids, strict=True)]
-        return b"".join(ids)
+            return self[text]
+        self.unsure = False
+        ids = b"".join(map(self.__getitem__, cut(text)))
+        return self[text] if self.unsure and _LONG_SPACE.search(text) else ids
