@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from steerage import recipe as R
 from steerage.operators import encode, linear, search, split, transformer, trees
 from steerage.plans.passengers import prepared
-from steerage.session import run_dir, stable_dir
+from steerage.session import path_exists, run_dir, stable_dir
 from steerage.sources.params import tuned_parameters
 from steerage.sources.sinks import write_predictions
 from steerage.sources.tables import read_table
@@ -129,15 +129,12 @@ def tune_logistic_regression(
 def _tree_model(spark, fit_rows: DataFrame, vocab: encode.Vocabulary, settings: trees.TreeSettings):
     key = _key("trees", vars(settings), vocab.values, fingerprint(fit_rows))
     path = stable_dir(spark, "models", f"trees_{key}")
-    try:
+    if path_exists(spark, os.path.join(path, "data", "_SUCCESS")):
         return GBTClassificationModel.load(path)
-    except Exception:
-        model = trees.fit_trees(fit_rows, vocab, settings)
-        try:
-            model.write().save(path)
-        except Exception:
-            pass  # an unreadable earlier save stays where it is; this model is still returned
-        return model
+    model = trees.fit_trees(fit_rows, vocab, settings)
+    if not path_exists(spark, path):  # what a stopped save left behind stays where it is
+        model.write().save(path)
+    return model
 
 
 def fit_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,9 +151,7 @@ def boosted_trees_early_stopping(spark: SparkSession, base_dir: str) -> DataFram
     features = prepared(spark, base_dir)
     vocab = encode.Vocabulary.fit(encode.training_rows(features))
     fit_rows, holdout = _labelled_split(features)
-    settings = trees.TreeSettings()
-    tuned = _tree_model(spark, fit_rows, vocab, settings)
-    _, stop = trees.fit_trees_early_stopping(fit_rows, holdout, vocab, settings, keep_model=False, fitted=tuned)
+    stop = trees.fit_trees_early_stopping(fit_rows, holdout, vocab)
     schema = StructType(
         [StructField("best_round", IntegerType()), StructField("rounds_run", IntegerType()),
          StructField("best_loss", DoubleType())]

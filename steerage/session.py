@@ -40,3 +40,9 @@ def stable_dir(spark: SparkSession, job: str, key: str) -> str:
     so a restarted job finds what an earlier run committed. Different keys never
     share a folder."""
     return os.path.join(shared_dir(spark), "steerage", job, hashlib.sha256(key.encode()).hexdigest())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)

@@ -44,6 +44,16 @@ def test_logistic_matches_newton(spark, tiny_dir):
         assert abs(r["weight"] - w) <= max(1e-4 * abs(w), 1e-6), (r["term"], r["weight"], w)
 
 
+def test_wide_designs_reach_the_same_weights(spark, tiny_dir):
+    features = prepared(spark, tiny_dir)
+    rows = encode.training_rows(features)
+    scaler, vocab = encode.Standardizer.fit(rows), encode.Vocabulary.fit(rows)
+    design, terms = M._design_with_label(rows, scaler, vocab), encode.design_terms(scaler, vocab)
+    narrow, wide = linear.fit_logistic(design, terms), linear.fit_logistic(design, terms, newton_width=0)
+    assert np.allclose(wide.coefficients, narrow.coefficients, rtol=1e-6, atol=1e-8)
+    assert wide.intercept == pytest.approx(narrow.intercept, rel=1e-6, abs=1e-8)
+
+
 def test_logistic_logit_column_matches_model(spark, tiny_dir):
     features = prepared(spark, tiny_dir)
     fit, scaler, vocab = M.fit_linear(features, encode.training_rows(features))
@@ -71,6 +81,19 @@ def test_tree_runs_are_prefixes(spark, tiny_dir):
     assert np.allclose(short, long[:8])
 
 
+def test_trees_stop_after_idle_rounds_and_keep_the_best(spark, tiny_dir):
+    features = prepared(spark, tiny_dir)
+    vocab = encode.Vocabulary.fit(encode.training_rows(features))
+    fit_rows, holdout = M._labelled_split(features)
+    settings = trees.TreeSettings(learning_rate=0.5, max_depth=4)
+    fit = trees.fit_trees_early_stopping(fit_rows, holdout, vocab, settings, patience=4)
+    assert fit.rounds_run == fit.best_round + 4 and len(fit.trees) == fit.best_round
+    p = F.col("p")
+    loss = -F.when(F.col(R.LABEL) == 1, F.log(p)).otherwise(F.log(1 - p))
+    again = fit.with_probability(holdout, vocab, "p").agg(F.avg(loss)).first()[0]
+    assert again == pytest.approx(fit.best_loss, abs=1e-9) and again < math.log(2)
+
+
 def test_boosted_trees_beat_majority(spark, tiny_dir):
     out = M.fit_boosted_trees(spark, tiny_dir).collect()
     acc = np.mean([r["predicted"] == r[R.LABEL] for r in out])
