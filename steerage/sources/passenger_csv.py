@@ -5,7 +5,8 @@ quote. Every column is read as text, the empty string and the usual
 missing-value tokens become null (numbers are trimmed of spaces first), and
 the known columns are cast to their types; a field that is not a number
 becomes null. Unknown columns are dropped and absent known ones are null.
-A missing path fails the read.
+A missing path fails the read, and so do files whose headers differ: their
+columns would be mixed up. Read such files one by one and union them by name.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ def read_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

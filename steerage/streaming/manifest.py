@@ -18,6 +18,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steerage.session import path_exists
 from steerage.sources import manifest
 from steerage.streaming.common import run_until_drained
 
@@ -63,13 +64,12 @@ def run_stream_ingest(lines_stream: DataFrame, out: str, checkpoint: str) -> Non
 
 def read_ingested(spark, out: str) -> tuple[DataFrame, DataFrame]:
     """(passenger rows, quarantined lines) as of the last processed batch."""
-    try:
-        parsed = spark.read.parquet(_parsed(out))
-    except Exception:
+    if not path_exists(spark, _parsed(out)):  # no batch has been written yet
         return (
             spark.createDataFrame([], manifest.PASSENGER_SCHEMA),
             spark.createDataFrame([], manifest.QUARANTINE_SCHEMA),
         )
+    parsed = spark.read.parquet(_parsed(out))
     passengers = parsed.where(F.col("kind") == "accepted").select(
         *[F.col(f.name).cast(f.dataType) for f in manifest.PASSENGER_SCHEMA.fields]
     )

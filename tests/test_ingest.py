@@ -199,6 +199,17 @@ def test_read_passenger_csv(spark, tiny_dir, scratch_dir):
     assert read_passenger_csv(spark, path).columns == [n for n, _ in manifest.MANIFEST_COLUMNS]
 
 
+def test_passenger_files_with_other_column_orders_are_not_mixed(spark, scratch_dir):
+    from steerage.sources.passenger_csv import read_passenger_csv
+
+    # Made-up rows whose two files name their columns in different orders.
+    for name, text in (("a", "PassengerId,Pclass\n1,3\n"), ("b", "Pclass,PassengerId\n3,1\n")):
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="header"):
+        read_passenger_csv(spark, scratch_dir).collect()
+
+
 def test_fields_of_any_length_are_split(spark):
     from pyspark.sql import functions as F
 
