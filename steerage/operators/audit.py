@@ -173,7 +173,7 @@ VALIDATION_RULES = (
 
 
 def _blank(c: str) -> F.Column:
-    return F.col(c).isNotNull() & (F.trim(F.col(c)) == F.lit(""))
+    return F.col(c).isNotNull() & ~F.col(c).rlike(r"\S")
 
 
 def validation_rules(passengers: DataFrame) -> dict[str, F.Column]:

@@ -89,7 +89,7 @@ def tune_logistic_regression(
 ) -> DataFrame:
     """Seeded random search of the linear model's penalty: each drawn trial is
     fitted on the training side of the stratified holdout and scored by
-    holdout accuracy; one row per trial in trial order."""
+    holdout accuracy; one row per trial in trial order, a failed one with its error."""
     features = prepared(spark, base_dir)
     train = encode.training_rows(features)
     scaler, vocab = encode.Standardizer.fit(train), encode.Vocabulary.fit(train)
@@ -113,12 +113,13 @@ def tune_logistic_regression(
     design_fit.unpersist()
     design_hold.unpersist()
     rows = [
-        (n, "logistic_regression", float(p["C"]), p.get("solver"), state, value)
-        for n, p, state, value, _ in results
+        (n, "logistic_regression", float(p["C"]), p.get("solver"), state, value, error)
+        for n, p, state, value, error in results
     ]
     schema = StructType(
         [StructField("number", IntegerType()), StructField("family", StringType()), StructField("C", DoubleType()),
-         StructField("solver", StringType()), StructField("state", StringType()), StructField("value", DoubleType())]
+         StructField("solver", StringType()), StructField("state", StringType()), StructField("value", DoubleType()),
+         StructField("error", StringType())]
     )
     return spark.createDataFrame(rows, schema)
 

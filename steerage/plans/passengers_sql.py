@@ -235,7 +235,7 @@ flags AS (
   UNION ALL SELECT part, PassengerId, 'bad_embarked' FROM raw
             WHERE Embarked IS NOT NULL AND Embarked <> '' AND Embarked NOT IN ('S', 'C', 'Q')
   UNION ALL SELECT part, PassengerId, 'blank_text' FROM raw
-            WHERE trim(Name, ' ') = '' OR trim(Cabin, ' ') = '' OR trim(Embarked, ' ') = '' OR trim(Ticket, ' ') = ''
+            WHERE regexp_full_match(Name, '\\s*') OR regexp_full_match(Cabin, '\\s*') OR regexp_full_match(Embarked, '\\s*') OR regexp_full_match(Ticket, '\\s*')
   UNION ALL SELECT part, PassengerId, 'name_missing' FROM raw WHERE Name IS NULL
   UNION ALL SELECT part, PassengerId, 'no_title' FROM raw
             WHERE Name IS NOT NULL AND NULLIF(regexp_extract(Name, ' ([A-Za-z]+)\\.', 1), '') IS NULL

@@ -7,6 +7,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from steerage.plans import ingest as J
 from steerage.plans import ingest_sql as Q
@@ -132,7 +133,8 @@ def test_resumable_ingest(spark, odd_dir, scratch_dir):
     out = os.path.join(scratch_dir, "resume")
     assert J.resumable_ingest(spark, lines, out, files_per_commit=1, max_commits=1) == 1
     # A stopped run may leave a later file half written: fake one.
-    pending = sorted(r["file_id"] for r in lines.select("file_id").distinct().collect())[1]
+    done = spark.read.parquet(os.path.join(out, "_committed"))
+    pending = lines.join(done, "file_id", "left_anti").agg(F.min("file_id")).first()[0]
     half = manifest.parse_lines(lines).where(f"file_id = {pending}").limit(2)
     half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(
         os.path.join(out, "parsed")
@@ -211,8 +213,6 @@ def test_passenger_files_with_other_column_orders_are_not_mixed(spark, scratch_d
 
 
 def test_fields_of_any_length_are_split(spark):
-    from pyspark.sql import functions as F
-
     from steerage.sources.manifest import WELL_FORMED, split_fields
 
     long = '"' + 'x""' * 50_000 + '"'
