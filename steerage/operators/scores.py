@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from steerage import recipe as R
 from steerage.functions import columns as C
+from steerage.operators.running import running_totals
 
 KEY = ["run_id", "model", R.ID]
 
@@ -99,6 +100,21 @@ def mean_log_loss(scores: DataFrame, labelled: DataFrame) -> DataFrame:
     return joined.groupBy("run_id", "model").agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss"))
 
 
+def holdout_calibration(scores: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Mean predicted probability against the share of survivors, for each
+    tenth of a model's passengers in a run, from the lowest logits (1) to the
+    highest (10). Equal logits are ranked by passenger id."""
+    group = ["run_id", "model"]
+    joined = resolved_logits(scores).join(true_labels(labelled), R.ID, "inner").withColumn("rank", F.lit(1).cast("long"))
+    sizes = joined.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(joined, group, ["logit", R.ID], ["rank"]).join(sizes, group)
+    return ranked.groupBy(*group, F.expr("cast(10 * (rank - 1) div n + 1 as int)").alias("decile")).agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.avg(C.sigmoid("logit")).alias("mean_probability"),
+        F.avg("truth").alias("survival_rate"),
+    )
+
+
 def ensemble_report(scores: DataFrame, labelled: DataFrame, models=R.FAMILIES) -> DataFrame:
     """Per run: each model's accuracy, the vote's and the majority-class rate,
     all on the passengers that every model labelled and that have a true label."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from steerage import recipe as R
 from steerage.functions import columns as C
-from steerage.operators import audit, impute, stats
+from steerage.operators import audit, drift, impute, stats
 from steerage.session import run_dir
 from steerage.sources.sinks import write_table
 from steerage.sources.tables import read_passengers, read_table
@@ -154,6 +154,11 @@ def prepare_features_train_only(spark: SparkSession, base_dir: str) -> DataFrame
     return _prepared_table(spark, base_dir, R.TRAIN, "prepared_train_only")
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance between the training rows' and the predict rows' distribution of each feature."""
+    return drift.feature_drift(prepare_features(spark, base_dir))
+
+
 def null_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing counts per prepared feature; raises if any is above zero."""
     features = impute.prepare_features(read_passengers(spark, base_dir))

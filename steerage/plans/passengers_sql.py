@@ -6,6 +6,8 @@ the same name returns. They run in DuckDB and serve as independent checks of
 the DataFrame implementations.
 """
 
+from steerage import recipe as R
+
 
 def nan_test(column: str) -> str:
     """SQL that is true when a double is NaN.
@@ -248,3 +250,24 @@ WITH l AS (SELECT PassengerId, count(*) AS labelled_rows FROM labelled_passenger
      u AS (SELECT PassengerId, count(*) AS unlabelled_rows FROM unlabelled_passengers GROUP BY PassengerId)
 SELECT l.PassengerId, labelled_rows, unlabelled_rows FROM l JOIN u USING (PassengerId)
 """
+
+
+def _long(features: tuple[str, ...], dtype: str) -> str:
+    """Value counts of both parts per feature, over the prepared rows."""
+    rows = " UNION ALL ".join(f"SELECT part, '{f}' AS feature, CAST({f} AS {dtype}) AS value FROM prepared" for f in features)
+    return f"""SELECT feature, value, count(*) FILTER (part = 'train') AS t, count(*) FILTER (part = 'predict') AS p
+  FROM ({rows}) GROUP BY feature, value"""
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH prepared AS ({PREPARE_FEATURES_SQL}),
+sizes AS (SELECT count(*) FILTER (part = 'train') AS nt, count(*) FILTER (part = 'predict') AS np FROM prepared),
+below AS (
+  SELECT feature, sum(t) OVER upto AS t, sum(p) OVER upto AS p
+  FROM ({_long(R.NUMERIC_FEATURES, 'DOUBLE')}) WINDOW upto AS (PARTITION BY feature ORDER BY value)
+)
+SELECT feature, max(abs(t / nt - p / np)) AS distance FROM below, sizes GROUP BY feature
+UNION ALL
+SELECT feature, sum(abs(t / nt - p / np)) / 2 AS distance
+FROM ({_long(R.CATEGORICAL_FEATURES, 'VARCHAR')}), sizes GROUP BY feature
+"""

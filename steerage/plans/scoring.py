@@ -58,6 +58,11 @@ def mean_log_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.mean_log_loss(_scores(spark, base_dir), _labelled(spark, base_dir))
 
 
+def holdout_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted probability against observed survival per run, model and decile."""
+    return S.holdout_calibration(_scores(spark, base_dir), _labelled(spark, base_dir))
+
+
 def ensemble_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Models, vote and majority-class rate compared per run."""
     return S.ensemble_report(_scores(spark, base_dir), _labelled(spark, base_dir))

@@ -67,6 +67,19 @@ FROM labels JOIN truth USING (PassengerId)
 GROUP BY run_id, model
 """
 
+HOLDOUT_CALIBRATION_SQL = _RESOLVED + """,
+ranked AS (
+  SELECT run_id, model, logit, truth,
+         row_number() OVER (PARTITION BY run_id, model ORDER BY logit, PassengerId) AS place,
+         count(*) OVER (PARTITION BY run_id, model) AS n
+  FROM labels JOIN truth USING (PassengerId)
+)
+SELECT run_id, model, CAST(10 * (place - 1) // n + 1 AS INTEGER) AS decile, count(*) AS passengers,
+       avg(CASE WHEN logit < -700 THEN 0 ELSE 1 / (1 + exp(-logit)) END) AS mean_probability,
+       avg(truth) AS survival_rate
+FROM ranked GROUP BY ALL
+"""
+
 ENSEMBLE_REPORT_SQL = _RESOLVED + """,
 joined AS (
   SELECT a.*, t.truth,

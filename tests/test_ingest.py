@@ -184,32 +184,45 @@ def test_parameter_documents_round_trip(spark, tiny_dir):
     assert checked > 0
 
 
-def test_read_passenger_csv(spark, tiny_dir, scratch_dir):
-    from steerage.sources.passenger_csv import read_passenger_csv
-
-    # Made-up CSV text with quoting, doubled quotes, missing-value tokens and a padded number.
-    path = os.path.join(scratch_dir, "passengers.csv")
-    with open(path, "w") as fh:
-        fh.write("PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked,Extra\n")
-        fh.write('1,0,3,"Ash, Mr. ""Bo""",male,22,1,0,A/5 21171, 7.25 ,,S,x\n')
-        fh.write("2,1,1,Bay Mrs. C,female,NA,1,0,PC 17599,71.2833,C85,N/A,y\n")
-        fh.write("3,1,3,Cole Miss. L,female,about 26,0,0,STON,nan,,S,z\n")
-    rows = {r["PassengerId"]: r for r in read_passenger_csv(spark, path).collect()}
-    assert rows[1]["Name"] == 'Ash, Mr. "Bo"' and rows[1]["Fare"] == 7.25 and rows[1]["Cabin"] is None
-    assert rows[2]["Age"] is None and rows[2]["Embarked"] is None and rows[2]["Survived"] == 1
-    assert rows[3]["Age"] is None and rows[3]["Fare"] is None
-    assert read_passenger_csv(spark, path).columns == [n for n, _ in manifest.MANIFEST_COLUMNS]
-
-
-def test_passenger_files_with_other_column_orders_are_not_mixed(spark, scratch_dir):
-    from steerage.sources.passenger_csv import read_passenger_csv
-
-    # Made-up rows whose two files name their columns in different orders.
-    for name, text in (("a", "PassengerId,Pclass\n1,3\n"), ("b", "Pclass,PassengerId\n3,1\n")):
+def test_read_passenger_csv(spark, scratch_dir):
+    from steerage.sources.passenger_csv import parse_passenger_csv, read_passenger_csv
+
+    # Made-up CSV text: quoting, line breaks, missing-value tokens, a padded number, two column
+    # orders, a byte-order mark, numbers that cannot be read and a file without a header.
+    files = {
+        "a": "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked,Extra\n"
+        '1,0,3,"Ash, Mr. ""Bo""",male,22,1,0,A/5 21171, 7.25 ,,S,x\n'
+        "2,1,1,Bay Mrs. C,female,NA,1,0,PC 17599,71.2833,C85,N/A,y\n"
+        "3,1,3,Cole Miss. L,female,about 26,0,0,STON,nan,,S,z\n",
+        "b": '\ufeffSex,Parch,SibSp,"Name",Pclass,PassengerId\n'
+        'male,0,1,"Day, Mr. \\\nE",2,4\nmale,0,1,Elm,99999999999,5\n',
+        "c": "6,0,3,Fox,male\n",
+    }
+    for name, text in files.items():
         with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as file:
             file.write(text)
-    with pytest.raises(Exception, match="header"):
-        read_passenger_csv(spark, scratch_dir).collect()
+    read = read_passenger_csv(spark, scratch_dir)
+    assert read.columns == [n for n, _ in manifest.MANIFEST_COLUMNS]
+    rows = {r["PassengerId"]: r for r in read.collect()}
+    assert sorted(rows) == [1, 2, 4]
+    assert rows[1]["Name"] == 'Ash, Mr. "Bo"' and rows[1]["Fare"] == 7.25 and rows[1]["Cabin"] is None
+    assert rows[2]["Age"] is None and rows[2]["Embarked"] is None and rows[2]["Survived"] == 1
+    assert (rows[4]["Name"], rows[4]["Pclass"], rows[4]["SibSp"], rows[4]["Age"]) == ("Day, Mr. \\\nE", 2, 1, None)
+    aside = parse_passenger_csv(spark, scratch_dir).where("reason IS NOT NULL")
+    assert sorted((r["fields"][0], r["reason"]) for r in aside.collect()) == [("3", "not_a_number"), ("6", "bad_header"), ("male", "not_a_number")]
+
+
+def test_passenger_files_must_be_there(spark, scratch_dir):
+    from steerage.plans.ingest import load_passenger_files
+
+    with open(os.path.join(scratch_dir, "labelled.csv"), "w") as file:
+        file.write("PassengerId,Survived,Pclass,Sex,SibSp,Parch\n1,0,3,male,0,0\n")
+    labelled = os.path.join(scratch_dir, "labelled.csv")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        load_passenger_files(spark, labelled, os.path.join(scratch_dir, "unlabelled.csv"))
+    os.mkdir(os.path.join(scratch_dir, "empty"))
+    with pytest.raises(ValueError, match="header"):
+        load_passenger_files(spark, labelled, os.path.join(scratch_dir, "empty"))
 
 
 def test_fields_of_any_length_are_split(spark):

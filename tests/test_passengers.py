@@ -19,6 +19,7 @@ CASES = [
     (P.impute_fare_by_class, S.IMPUTE_FARE_BY_CLASS_SQL),
     (P.prepare_features, S.PREPARE_FEATURES_SQL),
     (P.prepare_features_train_only, S.PREPARE_FEATURES_TRAIN_ONLY_SQL),
+    (P.feature_drift, S.FEATURE_DRIFT_SQL),
     (P.null_gate, S.NULL_GATE_SQL),
     (P.title_survival_slice, S.TITLE_SURVIVAL_SLICE_SQL),
     (P.dedupe_passengers, S.DEDUPE_PASSENGERS_SQL),

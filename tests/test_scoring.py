@@ -15,6 +15,7 @@ CASES = [
     (J.majority_vote, Q.MAJORITY_VOTE_SQL),
     (J.holdout_accuracy, Q.HOLDOUT_ACCURACY_SQL),
     (J.mean_log_loss, Q.MEAN_LOG_LOSS_SQL),
+    (J.holdout_calibration, Q.HOLDOUT_CALIBRATION_SQL),
     (J.ensemble_report, Q.ENSEMBLE_REPORT_SQL),
     (J.latest_scores, Q.LATEST_SCORES_SQL),
     (J.majority_class_rate, Q.MAJORITY_CLASS_RATE_SQL),
