@@ -2,9 +2,10 @@
 
 Texts are canonicalised into templates: numbers, names and units become typed
 placeholders. Windows of template words are hash-joined with the benchmark's.
-Windows of one document and one item that lie on the same diagonal form a
-passage, and its slots are then checked for consistency: a name or number of
-the question must stand for the same name or number wherever it returns.
+Windows of one document and one item that follow each other form a piece, and
+its slots are then checked for consistency: a name or number of the question
+must stand for the same name or number wherever it returns. Pieces that lie
+close together add up to a passage, so added or dropped words don't hide a copy.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerage.llm.tables import corpus_table, written
+from steerage.llm.tables import corpus_table, whole_groups, written
 from steerage.llm.textarrays import find_words, inside_texts, lowered, small_batches, window_hashes
 
 #: Template words in a window, and how many of them must be words of the text itself.
 WINDOW_WORDS, PLAIN_WORDS = 8, 4
-#: Share of an item's words, or number of words in a row, that make a leak.
+#: Share of an item's words, or number of its words, that make a leak.
 LEAK_SHARE, LEAK_WORDS = 0.6, 20
 #: Benchmark windows that are sent to every task at once (8 bytes each).
 SENT_WINDOWS = 2_000_000
@@ -66,8 +68,8 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _windows(batch: pa.RecordBatch, wanted: np.ndarray | None) -> pa.RecordBatch:
-    """Windows of each text (only those in ``wanted``, if given) with the
-    values that stand in their slots."""
+    """Windows of each text (only those in ``wanted``, if given) with their
+    words and the kinds of these (0 for a word of the text itself)."""
     words, values, borders = templates(batch.column("text"))
     inside = inside_texts(borders, WINDOW_WORDS)
     hashes = window_hashes(words, WINDOW_WORDS)
@@ -78,16 +80,83 @@ def _windows(batch: pa.RecordBatch, wanted: np.ndarray | None) -> pa.RecordBatch
         use &= wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
     at = np.flatnonzero(use)
     texts = np.repeat(np.arange(len(borders) - 1), np.diff(borders))[at]
-    slot_values = values[slots].view(np.int64)
-    sizes = filled[at + WINDOW_WORDS] - filled[at]
-    ends = np.cumsum(sizes)
-    picked = np.repeat(filled[at] - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
-    lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), slot_values[picked])
-    columns = [batch.column(0).take(pa.array(texts)), pa.array(hashes[at].view(np.int64)), pa.array(at - borders[texts]), pa.array(np.diff(borders)[texts]), lists]
-    return pa.RecordBatch.from_arrays(columns, names=["id", "hash", "at", "n_words", "slots"])
-
-
-_SCHEMA = "id long, hash long, at long, n_words long, slots array<long>"
+    places = (at[:, None] + np.arange(WINDOW_WORDS)).ravel()
+    borders_of_lists = np.arange(len(at) + 1, dtype=np.int32) * WINDOW_WORDS
+    lists = [pa.ListArray.from_arrays(borders_of_lists, flat[places]) for flat in (values.view(np.int64), np.where(slots, words, 0).astype(np.int64))]
+    columns = [batch.column(0).take(pa.array(texts)), pa.array(hashes[at].view(np.int64)), pa.array(at - borders[texts]), pa.array(np.diff(borders)[texts]), *lists]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "hash", "at", "n_words", "words", "kinds"])
+
+
+_SCHEMA = "id long, hash long, at long, n_words long, words array<long>, kinds array<long>"
+
+
+class _Piece:
+    """Matching windows that follow each other without a gap."""
+
+    def __init__(self, windows: list[tuple]):
+        self.start, self.end = windows[0][1], windows[-1][1] + len(windows[-1][2])
+        self.shift = windows[0][0]
+        #: What stands for each slot: (kind, the item's value, the document's).
+        self.slots = {slot for window in windows for slot in zip(window[4], window[2], window[3], strict=True) if slot[0]}
+        self.size = self.end - self.start
+        self.changed = any(old != new for _, old, new in self.slots)
+
+    def follows(self, other: _Piece) -> bool:
+        """Whether it stands behind ``other`` in the item and in the document."""
+        return self.start > other.start and self.end > other.end and self.start + self.shift > other.start + other.shift and self.end + self.shift > other.end + other.shift
+
+
+def _consistent(slots: set[tuple]) -> bool:
+    """Whether each value stands for one other value, and no two for the same."""
+    return len({slot[:2] for slot in slots}) == len(slots) == len({(kind, new) for kind, _, new in slots})
+
+
+def _pieces(windows: list[tuple]) -> list[_Piece]:
+    """Consistent pieces of windows sorted by shift and place in the item."""
+    runs: list[list[tuple]] = []
+    for window in windows:
+        if runs and runs[-1][-1][0] == window[0] and window[1] <= runs[-1][-1][1] + len(window[2]):
+            runs[-1].append(window)
+        else:
+            runs.append([window])
+    return [piece for piece in map(_Piece, runs) if _consistent(piece.slots)]
+
+
+def _passage(windows: list[tuple], item_words: int) -> tuple[int, bool]:
+    """The most item words that one passage covers, and whether it is unchanged.
+
+    A passage grows from each piece by those before and behind it that keep its
+    slots consistent. No more words may be added or dropped between two pieces
+    than the passage covers already, nor in all than the item has."""
+    pieces = sorted(_pieces(windows), key=lambda piece: (-piece.size, piece.changed))
+    best = (0, False)
+    for first in pieces:
+        chosen, slots, covered = [first], first.slots, set(range(first.start, first.end))
+        for piece in pieces:
+            apart = [abs(piece.shift - other.shift) for other in chosen]
+            if min(apart) <= len(covered) and max(apart) <= item_words and all(piece.follows(other) or other.follows(piece) for other in chosen) and _consistent(slots | piece.slots):
+                chosen.append(piece)
+                slots = slots | piece.slots
+                covered.update(range(piece.start, piece.end))
+        best = max(best, (len(covered), not any(piece.changed for piece in chosen)))
+        if best == (item_words, True):
+            break
+    return best
+
+
+def _judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The leaks among matching windows, which come sorted by stretch."""
+    keys = ["id", "item_id", "stretch"]
+    for frame in whole_groups(batches, keys):
+        leaks = []
+        for (doc, item, _), group in frame.groupby(keys, sort=False):
+            item_words = int(group["item_words"].iloc[0])
+            columns = [group[name] for name in ("shift", "item_at", "item_values", "words", "kinds")]
+            windows = {(shift, at): (shift, at, old.tolist(), new.tolist(), kinds.tolist()) for shift, at, old, new, kinds in zip(*columns, strict=True)}
+            matched, same = _passage([windows[key] for key in sorted(windows)], item_words)
+            if matched >= LEAK_WORDS or matched >= LEAK_SHARE * item_words:
+                leaks.append((doc, item, matched, same))
+        yield pd.DataFrame(leaks, columns=["id", "item_id", "matched", "same"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -96,7 +165,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row per row of ``docs``: doc_id, leaked (boolean), item_id of the
     item with the most matching words (ties to the smallest), matched_words, and
     changed (true if the passage has other names, numbers or units). A leak
-    covers 60 % of an item's words or 20 words in a row. Null and short texts
+    covers 60 % of an item's words or 20 of them, close together and in order. Null and short texts
     leak nothing; items of fewer than eight words can't be told and are left
     out. Equal items count as the one with the smallest item_id."""
     spark = docs.sparkSession
@@ -124,19 +193,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if matches is None:
         return own.selectExpr("doc_id", "false leaked", "CAST(NULL AS LONG) item_id", "0L matched_words", "false changed")
 
-    item = known.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("n_words").alias("item_words"), F.col("slots").alias("item_slots"))
-    pairs = matches.join(item, "hash").select("id", "item_id", "item_words", "at", (F.col("at") - F.col("item_at")).alias("diagonal"), F.arrays_zip("item_slots", "slots").alias("slots"))
-    # An item bounds its passage's windows and slots, so these sets stay small.
-    passages = pairs.groupBy("id", "item_id", "diagonal").agg(
-        F.max("item_words").alias("item_words"), F.array_sort(F.collect_set("at")).alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
-    )
-    covered = F.expr(f"aggregate(places, named_struct('sum', 0L, 'end', -1L), (t, p) -> named_struct('sum', t.sum + p + {WINDOW_WORDS} - greatest(t.end, p), 'end', p + {WINDOW_WORDS}), t -> t.sum)")
-    distinct = lambda side: F.size(F.array_distinct(F.transform("slots", lambda pair: pair[side])))
-    consistent = (distinct("item_slots") == F.size("slots")) & (distinct("slots") == F.size("slots"))
-    judged = passages.where(consistent).withColumn("matched", covered).where((F.col("matched") >= LEAK_WORDS) | (F.col("matched") >= LEAK_SHARE * F.col("item_words")))
-    changed = F.exists("slots", lambda pair: pair["item_slots"] != pair["slots"])
-    best = judged.groupBy("id").agg(F.max(F.struct("matched", (-F.col("item_id")).alias("item"), (~changed).alias("same"))).alias("best"))
-    leaks = best.where("id IS NOT NULL").selectExpr("id doc_id", "true leaked", "-best.item item_id", "best.matched matched_words", "NOT best.same changed")
+    item = known.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("n_words").alias("item_words"), F.col("words").alias("item_values"), "kinds")
+    pairs = matches.where("id IS NOT NULL").drop("kinds", "n_words").join(item, "hash").withColumn("shift", F.col("at") - F.col("item_at"))
+    # Stretches of four item lengths that overlap by half: each holds few windows, and one holds the whole passage.
+    stretch = F.expr("explode(array(at div (2 * item_words), at div (2 * item_words) - 1))").alias("stretch")
+    stretches = pairs.select("id", "item_id", stretch, "item_words", "shift", "item_at", "item_values", "words", "kinds")
+    judged = stretches.repartition("id", "item_id").sortWithinPartitions("id", "item_id", "stretch").mapInPandas(_judged, "id long, item_id long, matched long, same boolean")
+    best = judged.groupBy("id").agg(F.max(F.struct("matched", (-F.col("item_id")).alias("item"), "same")).alias("best"))
+    leaks = best.selectExpr("id doc_id", "true leaked", "-best.item item_id", "best.matched matched_words", "NOT best.same changed")
     return own.join(leaks, "doc_id", "left").selectExpr("doc_id", "coalesce(leaked, false) leaked", "item_id", "coalesce(matched_words, 0L) matched_words", "coalesce(changed, false) changed")
 
 

@@ -93,6 +93,15 @@ def test_leaks_as_they_are_and_with_other_names_and_numbers(spark):
     assert decontaminate.find_leaks(documents(spark, texts).where(F.lit(False)), items).count() == 0
 
 
+def test_added_and_dropped_words_hide_no_leak(spark):
+    words = [f"w{letter}{other}" for letter in "abcdef" for other in "ghijkl"]
+    half = len(words) // 2
+    texts = [[*words[:half], "new", *words[half:]], words[: half - 1] + words[half:], words[:half] + ["new"] * 100 + words[half:], words[half:] + words[:half]]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = decontaminate.find_leaks(documents(spark, [" ".join(text) for text in texts]), items).orderBy("doc_id").collect()
+    assert [(row.leaked, row.matched_words) for row in rows] == [(True, 36), (True, 35), (False, 0), (False, 0)]
+
+
 def test_random_texts_hold_no_leak(spark):
     draw = random.Random(9)
     items = spark.createDataFrame([(at, text) for at, text in enumerate(invented_texts(10, 20))], "item_id long, text string")
