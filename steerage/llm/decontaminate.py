@@ -4,12 +4,13 @@ Texts are canonicalised into templates: numbers, names and units become typed
 placeholders. Windows of template words are hash-joined with the benchmark's.
 Windows of one document and one item that follow each other form a piece, and
 its slots are then checked for consistency: a name or number of the question
-must stand for the same name or number wherever it returns. Pieces that lie
-close together add up to a passage, so added or dropped words don't hide a copy.
+must stand for the same name or number wherever it returns. Word-for-word copies
+need no such check. Pieces that lie close together add up to a passage, so added or dropped words don't hide a copy.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,16 +91,22 @@ def _windows(batch: pa.RecordBatch, wanted: np.ndarray | None) -> pa.RecordBatch
 _SCHEMA = "id long, hash long, at long, n_words long, words array<long>, kinds array<long>"
 
 
+def _slots(window: tuple) -> list[tuple]:
+    """What stands for each slot: (kind, the item's value, the document's)."""
+    return [slot for slot in zip(window[4], window[2], window[3], strict=True) if slot[0]]
+
+
 class _Piece:
     """Matching windows that follow each other without a gap."""
 
     def __init__(self, windows: list[tuple]):
         self.start, self.end = windows[0][1], windows[-1][1] + len(windows[-1][2])
         self.shift = windows[0][0]
-        #: What stands for each slot: (kind, the item's value, the document's).
-        self.slots = {slot for window in windows for slot in zip(window[4], window[2], window[3], strict=True) if slot[0]}
         self.size = self.end - self.start
-        self.changed = any(old != new for _, old, new in self.slots)
+        slots = {slot for window in windows for slot in _slots(window)}
+        self.changed = any(old != new for _, old, new in slots)
+        #: What must be consistent. A word-for-word copy always counts.
+        self.slots = slots if self.changed else set()
 
     def follows(self, other: _Piece) -> bool:
         """Whether it stands behind ``other`` in the item and in the document."""
@@ -107,19 +114,35 @@ class _Piece:
 
 
 def _consistent(slots: set[tuple]) -> bool:
-    """Whether each value stands for one other value, and no two for the same."""
-    return len({slot[:2] for slot in slots}) == len(slots) == len({(kind, new) for kind, _, new in slots})
+    """Whether each value stands for one other value, and no two names for the same."""
+    names = [slot for slot in slots if slot[0] == _NAME]
+    return len({slot[:2] for slot in slots}) == len(slots) and len({new for _, _, new in names}) == len(names)
 
 
-def _pieces(windows: list[tuple]) -> list[_Piece]:
-    """Consistent pieces of windows sorted by shift and place in the item."""
+def _runs(windows: list[tuple]) -> list[list[tuple]]:
+    """Windows sorted by shift and place in the item, parted at gaps."""
     runs: list[list[tuple]] = []
     for window in windows:
         if runs and runs[-1][-1][0] == window[0] and window[1] <= runs[-1][-1][1] + len(window[2]):
             runs[-1].append(window)
         else:
             runs.append([window])
-    return [piece for piece in map(_Piece, runs) if _consistent(piece.slots)]
+    return runs
+
+
+def _usual_numbers(run: list[tuple]) -> list[tuple]:
+    """The windows in which each number stands for the one it mostly stands for."""
+    usual: dict[int, int] = {}
+    for (_, old, new), _ in Counter(slot for window in run for slot in _slots(window) if slot[0] == _NUMBER).most_common():
+        usual.setdefault(old, new)
+    return [window for window in run if all(kind != _NUMBER or usual[old] == new for kind, old, new in _slots(window))]
+
+
+def _pieces(windows: list[tuple]) -> list[_Piece]:
+    """Word-for-word pieces, and consistent ones with other names, numbers or units."""
+    copied = [_Piece(run) for run in _runs([window for window in windows if window[2] == window[3]])]
+    others = [_Piece(part) for run in _runs(windows) for part in _runs(_usual_numbers(run))]
+    return copied + [piece for piece in others if piece.changed and _consistent(piece.slots)]
 
 
 def _passage(windows: list[tuple], item_words: int) -> tuple[int, bool]:

@@ -102,6 +102,17 @@ def test_added_and_dropped_words_hide_no_leak(spark):
     assert [(row.leaked, row.matched_words) for row in rows] == [(True, 36), (True, 35), (False, 0), (False, 0)]
 
 
+def test_one_other_number_hides_no_leak(spark):
+    question = "On Monday the baker Tom sold 3 loaves to Anna and 4 rolls to Ben, then Tom walked 12 km home in 12 minutes. How many loaves did Anna buy?"
+    slip = question.replace("12 minutes", "13 minutes")
+    merged = question.replace("3 loaves", "5 loaves").replace("4 rolls", "5 rolls")
+    renamed = slip.replace("Tom", "Karl").replace("Anna", "Eva")
+    one_name = question.replace("Tom", "Karl").replace("Anna", "Karl").replace("Ben", "Karl")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = decontaminate.find_leaks(documents(spark, [question, slip, merged, renamed, one_name]), items).orderBy("doc_id").collect()
+    assert [(row.leaked, row.changed) for row in rows] == [(True, False), (True, False), (True, True), (True, True), (False, False)]
+
+
 def test_random_texts_hold_no_leak(spark):
     draw = random.Random(9)
     items = spark.createDataFrame([(at, text) for at, text in enumerate(invented_texts(10, 20))], "item_id long, text string")
