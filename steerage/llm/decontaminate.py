@@ -1,7 +1,9 @@
 """Find benchmark questions in documents, also with new names and numbers.
 
 Texts are canonicalised into templates: numbers, names and units become typed
-placeholders. Windows of template words are hash-joined with the benchmark's.
+placeholders. Windows of template words are hash-joined with the benchmark's,
+and so are windows of the words themselves: they find copies that are mostly
+names and numbers. An item shorter than a window is one window as a whole.
 Windows of one document and one item that follow each other form a piece, and
 its slots are then checked for consistency: a name or number of the question
 must stand for the same name or number wherever it returns. Word-for-word copies
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.llm.tables import corpus_table, whole_groups, written
-from steerage.llm.textarrays import find_words, inside_texts, lowered, small_batches, window_hashes
+from steerage.llm.textarrays import find_words, inside_texts, lowered, mix, small_batches, window_hashes
 
-#: Template words in a window, and how many of them must be words of the text itself.
+#: Words in a window, and how many of them must be words of the text itself for
+#: its names, numbers and units to be exchangeable.
 WINDOW_WORDS, PLAIN_WORDS = 8, 4
 #: Share of an item's words, or number of its words, that make a leak.
 LEAK_SHARE, LEAK_WORDS = 0.6, 20
@@ -68,24 +71,42 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], words.hashes), words.hashes, words.borders
 
 
-def _windows(batch: pa.RecordBatch, wanted: np.ndarray | None) -> pa.RecordBatch:
-    """Windows of each text (only those in ``wanted``, if given) with their
-    words and the kinds of these (0 for a word of the text itself)."""
+def _windows(batch: pa.RecordBatch, lengths: list[int] | None = None, wanted: np.ndarray | None = None) -> pa.RecordBatch:
+    """Windows of each text with their words and the kinds of these (0 for a
+    word of the text itself): those of the given lengths whose hash is in
+    ``wanted``, or else all that an item is known by."""
     words, values, borders = templates(batch.column("text"))
-    inside = inside_texts(borders, WINDOW_WORDS)
-    hashes = window_hashes(words, WINDOW_WORDS)
+    sizes = np.diff(borders)
+    text_of = np.repeat(np.arange(len(sizes)), sizes)
     slots = words <= _UNIT
     filled = np.concatenate([[0], np.cumsum(slots)])
-    use = inside & (WINDOW_WORDS - (filled[WINDOW_WORDS:][: len(inside)] - filled[: len(inside)]) >= PLAIN_WORDS)
-    if wanted is not None:
-        use &= wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
-    at = np.flatnonzero(use)
-    texts = np.repeat(np.arange(len(borders) - 1), np.diff(borders))[at]
-    places = (at[:, None] + np.arange(WINDOW_WORDS)).ravel()
-    borders_of_lists = np.arange(len(at) + 1, dtype=np.int32) * WINDOW_WORDS
-    lists = [pa.ListArray.from_arrays(borders_of_lists, flat[places]) for flat in (values.view(np.int64), np.where(slots, words, 0).astype(np.int64))]
-    columns = [batch.column(0).take(pa.array(texts)), pa.array(hashes[at].view(np.int64)), pa.array(at - borders[texts]), pa.array(np.diff(borders)[texts]), *lists]
-    return pa.RecordBatch.from_arrays(columns, names=["id", "hash", "at", "n_words", "words", "kinds"])
+    kinds = np.where(slots, words, 0).astype(np.int64)
+    parts = []
+    for length in lengths or range(1, WINDOW_WORDS + 1):
+        inside = inside_texts(borders, length)
+        count = len(inside)
+        if lengths is None and length < WINDOW_WORDS:
+            inside &= sizes[text_of[:count]] == length
+        n_slots = filled[length:][:count] - filled[:count]
+        open_slots = length - n_slots >= PLAIN_WORDS
+        # Without slots both hashes are the same, so one is enough.
+        for row, use in ((words, inside & open_slots), (values, inside & ~(open_slots & (n_slots == 0)))):
+            at = np.flatnonzero(use)
+            hashes = window_hashes(row, length)[at]
+            if wanted is not None:
+                known = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+                at, hashes = at[known], hashes[known]
+            if row is values and length < WINDOW_WORDS:
+                # One copy of a whole short item tells as much as many.
+                _, first = np.unique(mix(hashes + text_of[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
+                at, hashes = at[first], hashes[first]
+            places = (at[:, None] + np.arange(length)).ravel()
+            ends = np.arange(len(at) + 1, dtype=np.int32) * length
+            lists = [pa.ListArray.from_arrays(ends, flat[places]) for flat in (values.view(np.int64), kinds)]
+            texts = text_of[at]
+            columns = [batch.column(0).take(pa.array(texts)), pa.array(hashes.view(np.int64)), pa.array(at - borders[texts]), pa.array(sizes[texts]), *lists]
+            parts.append(pa.RecordBatch.from_arrays(columns, names=["id", "hash", "at", "n_words", "words", "kinds"]))
+    return pa.concat_batches(parts)
 
 
 _SCHEMA = "id long, hash long, at long, n_words long, words array<long>, kinds array<long>"
@@ -188,18 +209,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row per row of ``docs``: doc_id, leaked (boolean), item_id of the
     item with the most matching words (ties to the smallest), matched_words, and
     changed (true if the passage has other names, numbers or units). A leak
-    covers 60 % of an item's words or 20 of them, close together and in order. Null and short texts
-    leak nothing; items of fewer than eight words can't be told and are left
-    out. Equal items count as the one with the smallest item_id."""
+    covers 60 % of an item's words or 20 of them, close together and in order; an
+    item of fewer than eight words must stand there as a whole, even a single
+    word. Null and empty texts leak nothing."""
     spark = docs.sparkSession
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_windows(batch, None) for batch in small_batches(batches))
+        return (_windows(batch) for batch in small_batches(batches))
 
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy("text").agg(F.min("item_id").cast("long").alias("id")).select("id", "text")
     known = written(items.mapInArrow(cut, _SCHEMA), "benchmark-windows")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     hashes = known.select("hash").distinct()
+    lengths = sorted(row[0] for row in known.select(F.size("words")).distinct().collect())
     parts = -(-hashes.count() // SENT_WINDOWS)
     matches = None
     for part in range(parts):
@@ -208,7 +230,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = spark.sparkContext.broadcast(np.sort(rows.view(np.uint64)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            return (_windows(batch, shared.value) for batch in small_batches(batches))
+            return (_windows(batch, lengths, shared.value) for batch in small_batches(batches))
 
         found = texts.mapInArrow(search, _SCHEMA)
         matches = found if matches is None else matches.unionAll(found)

@@ -113,6 +113,15 @@ def test_one_other_number_hides_no_leak(spark):
     assert [(row.leaked, row.changed) for row in rows] == [(True, False), (True, False), (True, True), (True, True), (False, False)]
 
 
+def test_short_items_and_items_of_names_and_numbers_leak(spark):
+    questions = ["What is the capital of France?", "12 + 30 + 7 + 18 - 5 + 44 - 9 + 61 = 158", "among them Anna Ben Carla David Emil Frida Georg Hanna Ivan Judith", "Who won?"]
+    texts = [f"they asked, {question} and went on" for question in questions]
+    others = ["they asked, What is the size of it and went on", "12 + 30 + 7 + 18 - 5 + 44 - 8 + 61 = 159", "Who has won?"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    rows = decontaminate.find_leaks(documents(spark, texts + others), items).orderBy("doc_id").collect()
+    assert [(row.item_id, row.changed) for row in rows] == [(at, False) for at in range(4)] + [(None, False)] * 3
+
+
 def test_random_texts_hold_no_leak(spark):
     draw = random.Random(9)
     items = spark.createDataFrame([(at, text) for at, text in enumerate(invented_texts(10, 20))], "item_id long, text string")
