@@ -1,9 +1,9 @@
 """Find licence notices in whole texts with a positional rare-token index.
 
-Every known notice is a template of words. A file's licence words are looked up
-in the templates' postings, its rarest first: where a few of them stand at the
-same distance from their places in a template, the notice is likely there, and
-its mandatory key phrase then decides. Everything is DataFrame expressions.
+Every known notice is a template of words. It is looked up by the words of its
+mandatory key phrase and its rarest others: where a few of them stand in a file
+at the same distance from their places in the template, the notice is likely
+there, and the key phrase then decides. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ TEMPLATES = [
 ]
 #: Words too common outside notices to be looked up.
 COMMON = {"2", "3", "4", "0", "a", "and", "any", "are", "for", "free", "in", "into", "is", "of", "or", "that", "the", "this", "to", "use", "v", "with"}
-#: Rarest licence words looked up for a file.
+#: Words looked up for a template. No key phrase has more that aren't common.
 RAREST = 6
 #: Looked-up words that must stand at matching places.
 ALIGNED = 2
@@ -61,9 +61,9 @@ def _places(words: str, phrase: str, rare: str) -> Column:
 
 
 def _template_rows(spark: SparkSession) -> DataFrame:
-    """The postings: template number, word and its place."""
-    rows = [(at, word, place) for at, (_, text, _) in enumerate(TEMPLATES) for place, word in enumerate(text.replace(".", " ").split()) if word not in COMMON]
-    return spark.createDataFrame(rows, "template int, word string, place int")
+    """The postings: template number, word, its place and whether it belongs to the key phrase."""
+    rows = [(at, word, place, word in key.split()) for at, (_, text, key) in enumerate(TEMPLATES) for place, word in enumerate(text.replace(".", " ").split()) if word not in COMMON]
+    return spark.createDataFrame(rows, "template int, word string, place int, in_key boolean")
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -89,13 +89,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     found = scanned.where("size(found) > 0").select("doc_id", F.explode("found").alias("one")).select("doc_id", "one.word", "one.at")
     # One row per licence word, so both tables below are small whatever the corpus.
     holders = found.groupBy("word", "doc_id").agg(F.lit(1).alias("one")).groupBy("word").agg(F.count("*").alias("holders"))
-    distinct = found.select("doc_id", "word").distinct().join(F.broadcast(holders), "word")
-    rarest = Window.partitionBy("doc_id").orderBy("holders", "word")
-    looked_up = distinct.withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= RAREST).select("doc_id", "word")
-    postings = F.broadcast(_template_rows(spark))
+    # Key words come first, so whatever else a file holds, a notice in it has words that align.
+    rarest = Window.partitionBy("template").orderBy(F.desc("in_key"), "holders", "word")
+    postings = _template_rows(spark).join(F.broadcast(holders), "word").withColumn("rank", F.dense_rank().over(rarest)).where(F.col("rank") <= RAREST)
     aligned = (
-        found.join(looked_up, ["doc_id", "word"])
-        .join(postings, "word")
+        found.join(F.broadcast(postings.select("template", "word", "place")), "word")
         .groupBy("doc_id", "template", (F.col("at") - F.col("place")).alias("start"))
         .agg(F.count("*").alias("aligned"))
         .where(F.col("aligned") >= ALIGNED)

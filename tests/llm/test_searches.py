@@ -59,6 +59,14 @@ def test_licences(spark):
     assert licences.scan_licences(documents(spark, texts).where("false")).count() == 0
 
 
+def test_every_licence_of_a_file_is_found(spark):
+    notices = {label: text for label, text, _ in licences.TEMPLATES}
+    gpl = "this is " + notices["gpl-3"]
+    texts = [f"{notices['bsd']} the following. {gpl}", " and so on. ".join(notices.values()), *[gpl] * 5]
+    rows = licences.scan_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.labels for row in rows] == ["bsd,gpl-3", ",".join(sorted(notices)), *["gpl-3"] * 5]
+
+
 def test_url_rules_and_spread_of_distrust(spark):
     link = '<a href="https://{}/x">'.format
     pages = [
