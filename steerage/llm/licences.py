@@ -80,11 +80,13 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     listed = ", ".join(f"'{word}'" for word in vocabulary)
     split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
     licence_words = f"filter(transform(words, (w, i) -> CASE WHEN w IN ({listed}) THEN named_struct('word', w, 'at', i) END), x -> x IS NOT NULL)"
-    notice = f"arrays_overlap(words, array({', '.join(repr(text.split()[0]) for _, text, _ in TEMPLATES)}))"
     phrases = [_places("words", phrase, rare).alias(f"base{at}") for at, (phrase, (_, rare)) in enumerate(PHRASES.items())]
     keys = [_places("words", key, max(key.split(), key=len)).alias(f"key{at}") for at, (_, _, key) in enumerate(TEMPLATES)]
-    # A template's first word is always among its looked-up words.
-    scanned = written(split.select("doc_id", F.size("words").cast("long").alias("n_words"), F.expr(f"CASE WHEN {notice} THEN {licence_words} END").alias("found"), *phrases, *keys), "licence-words")
+    placed = split.select("doc_id", "words", *phrases, *keys)
+    # Only a key phrase confirms a notice, so texts without any need no look-up.
+    notice = " OR ".join(f"size(key{at}) > 0" for at in range(len(TEMPLATES)))
+    found = F.expr(f"CASE WHEN {notice} THEN {licence_words} END").alias("found")
+    scanned = written(placed.select(F.size("words").cast("long").alias("n_words"), found, *[name for name in placed.columns if name != "words"]), "licence-words")
 
     found = scanned.where("size(found) > 0").select("doc_id", F.explode("found").alias("one")).select("doc_id", "one.word", "one.at")
     # One row per licence word, so both tables below are small whatever the corpus.

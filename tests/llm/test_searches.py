@@ -67,6 +67,12 @@ def test_every_licence_of_a_file_is_found(spark):
     assert [row.labels for row in rows] == ["bsd,gpl-3", ",".join(sorted(notices)), *["gpl-3"] * 5]
 
 
+def test_a_notice_needs_only_its_key_phrase(spark):
+    texts = ["Distributed under the GNU General Public License version 3", *[f"so {key} so" for _, _, key in licences.TEMPLATES]]
+    rows = licences.scan_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.labels for row in rows] == ["gpl-3", *[label for label, _, _ in licences.TEMPLATES]]
+
+
 def test_url_rules_and_spread_of_distrust(spark):
     link = '<a href="https://{}/x">'.format
     pages = [
