@@ -22,7 +22,7 @@ RULES = [
 ]
 DAMPING = 0.85
 WALK_STEPS = 8
-#: Distrust beyond trust, as a share of all that was given to the seeds.
+#: Distrust beyond trust, as a share of both; less is rounding.
 LEAST_DISTRUST = 1e-9
 
 
@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     # A host with both kinds of pages speaks for neither side.
     kind = F.when(F.col("allowed") & ~F.coalesce("blocked", F.lit(False)), 1).when(F.col("blocked") & ~F.coalesce("allowed", F.lit(False)), -1)
     seeds = per_host.select("host", kind.alias("kind")).where("kind IS NOT NULL")
-    trust = spread(host_links(parsed), seeds).where(F.col("distrust") > F.col("trust") + LEAST_DISTRUST).select("host", F.lit("block").alias("spread"))
+    trust = spread(host_links(parsed), seeds).where(F.col("distrust") - F.col("trust") > LEAST_DISTRUST * (F.col("distrust") + F.col("trust"))).select("host", F.lit("block").alias("spread"))
     judged = ruled.drop("html").join(trust, "host", "left")
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", "spread", F.lit("allow")).alias("verdict"))
 

@@ -93,6 +93,14 @@ def test_url_rules_and_spread_of_distrust(spark):
     assert url_trust.judge_urls(table.where("false")).count() == 0
 
 
+def test_distrust_reaches_hosts_whatever_the_number_of_blocked_ones(spark):
+    blocked = spark.range(20_000).selectExpr("id page_id", "concat('http://h', id, '.net/') url", "'' html")
+    link = '<a href="http://h0.net/">'
+    linking = spark.createDataFrame([(-1, "http://one.com/", link), (-2, "http://many.com/", link * 10_000)], blocked.schema)
+    rows = url_trust.judge_urls(blocked.unionAll(linking)).where("page_id < 0").collect()
+    assert [row.verdict for row in rows] == ["block", "block"]
+
+
 def test_leaks_as_they_are_and_with_other_names_and_numbers(spark):
     question = "On Monday the baker Tom sold 12 loaves to Anna and 12 rolls to Ben, then Tom walked 3 km home. How many loaves did Anna buy?"
     changed = question.replace("Tom", "Karl").replace("12", "3,500").replace("Anna", "Eva").replace("km", "miles")
