@@ -186,14 +186,17 @@ def _cards(vocab: encode.Vocabulary) -> list[int]:
 _WEIGHTS = StructType([StructField("weights", BinaryType()), StructField("history", StringType())])
 
 
-def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSettings) -> transformer.TrainedNet:
+def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSettings, all_rows: bool = False) -> transformer.TrainedNet:
     """Load the network trained with these settings on these rows, or train and save it.
 
     Weights are stored as one Parquet row (bytes and the history as JSON), so
     the cache works on any file system Spark can write to. At most about
-    ``transformer.TRAINING_ROWS`` of the rows are fitted on.
+    ``transformer.TRAINING_ROWS`` of the rows are fitted on, unless ``all_rows``.
     """
-    packed_fit = transformer.bounded(packed_fit)
+    if all_rows:
+        settings = transformer.with_enough_shards(settings, packed_fit)
+    else:
+        packed_fit = transformer.bounded(packed_fit)
     key = _key("net", vars(settings), _cards(vocab), fingerprint(packed_fit))
     path = stable_dir(spark, "models", f"net_{key}")
     shape = settings.shape(len(R.NUMERIC_FEATURES), _cards(vocab))
@@ -280,8 +283,9 @@ class FittedFamilies:
         )
 
 
-def fit_families(spark: SparkSession, features: DataFrame, fit_rows: DataFrame, settings: dict | None = None) -> FittedFamilies:
+def fit_families(spark: SparkSession, features: DataFrame, fit_rows: DataFrame, settings: dict | None = None, all_rows: bool = False) -> FittedFamilies:
     """Fit the three families on ``fit_rows``; encoders come from all labelled rows.
+    The network takes a bounded sample of them, unless ``all_rows``.
 
     The fits run one after another: under the default FIFO scheduler, the
     boosted trees' many small per-level jobs would otherwise queue behind
@@ -296,7 +300,7 @@ def fit_families(spark: SparkSession, features: DataFrame, fit_rows: DataFrame,
     )
     tree_model = _tree_model(spark, fit_rows, vocab, settings.get("trees", trees.TreeSettings()))
     net = _net_model(
-        spark, encode.pack_model_inputs(fit_rows, scaler, vocab), vocab, settings.get("net", transformer.NetSettings())
+        spark, encode.pack_model_inputs(fit_rows, scaler, vocab), vocab, settings.get("net", transformer.NetSettings()), all_rows
     )
     return FittedFamilies(scaler, vocab, lin, tree_model, net)
 
@@ -371,7 +375,7 @@ def refit_predict_vote(spark: SparkSession, base_dir: str, file_id: int | None =
     """
     settings = _settings_from_document(spark, base_dir, file_id)
     features = prepared(spark, base_dir)
-    families = fit_families(spark, features, encode.training_rows(features), settings)
+    families = fit_families(spark, features, encode.training_rows(features), settings, all_rows=True)
     predict = features.where(F.col(R.PART) == R.PREDICT)
     labelled = families.label(predict, [R.ID])
     vote = ((F.col("ft_transformer") + F.col("lightgbm") + F.col("logistic_regression")) >= 2).cast("int")

@@ -199,3 +199,16 @@ def test_three_families_label_every_row(spark, tiny_dir):
     assert len(out) == holdout.count()
     for r in out:
         assert {r["ft_transformer"], r["lightgbm"], r["logistic_regression"]} <= {0, 1}
+
+
+def test_refit_takes_every_labelled_row(spark, small_dir, monkeypatch):
+    small = {
+        "trees": trees.TreeSettings(rounds=2),
+        "net": transformer.NetSettings(embed_dim=8, num_heads=2, ff_dim_factor=2, num_layers=1, epochs=1, shards=2),
+    }
+    fitted, fit = [], transformer.fit_net
+    monkeypatch.setattr(M, "_settings_from_document", lambda *_: small)
+    monkeypatch.setattr(transformer, "fit_net", lambda rows, cards, settings: fitted.append((rows.count(), settings.shards)) or fit(rows, cards, settings))
+    M.refit_predict_vote(spark, small_dir)
+    n_rows = encode.training_rows(prepared(spark, small_dir)).count()
+    assert fitted == [(n_rows, -(-n_rows // transformer.SHARD_ROWS))] and n_rows > transformer.TRAINING_ROWS
