@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.llm.tables import corpus_table, written
-from steerage.llm.textarrays import inside_texts, mix, powers, small_batches, utf8_bytes
+from steerage.llm.textarrays import inside_texts, mix, powers, range_hashes, small_batches, utf8_bytes
 
 #: Bytes that must repeat before any of them is removed.
 LENGTH = 100
@@ -78,8 +78,13 @@ class _Windows:
         self.run_texts = np.searchsorted(borders, self.starts[self.runs], side="right") - 1
         self.run_sizes = np.diff(self.runs, append=len(self.starts))
 
-    def pieces(self, chosen: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Hashes, bytes and starts (within their text) of the chosen runs."""
+    def piece_hashes(self, chosen: np.ndarray) -> np.ndarray:
+        """A second hash, of all the bytes of the chosen runs' pieces."""
+        starts = self.starts[self.runs[chosen]]
+        return mix(range_hashes(self.data, starts, starts + self.run_sizes[chosen] + self.length - 1) ^ self.run_hashes[chosen])
+
+    def pieces(self, chosen: np.ndarray) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """Anchor hashes, bytes and starts (within their text) of the chosen runs."""
         starts = self.starts[self.runs[chosen]]
         sizes = self.run_sizes[chosen] + self.length - 1
         return pa.array(self.run_hashes[chosen].view(np.int64)), _slices(self.data, starts, sizes), starts - self.borders[self.run_texts[chosen]]
@@ -97,12 +102,12 @@ def _in_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return mix(hashes + (texts.astype(np.uint64) + np.uint64(1)) * _BASE)
 
 
-def _open_runs(batch: pa.RecordBatch, found: _Windows) -> np.ndarray:
-    """The runs whose anchor isn't listed as unique for their text."""
-    lists = batch.column("unique")
+def _listed(batch: pa.RecordBatch, column: str, values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Which of the values a list column holds for their text."""
+    lists = batch.column(column)
     sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     listed = _in_text(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), np.repeat(np.arange(len(sizes)), sizes))
-    return np.flatnonzero(~np.isin(_in_text(found.run_hashes, found.run_texts), listed))
+    return np.isin(_in_text(values, texts), listed)
 
 
 def equal_strings(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,20 +122,27 @@ def equal_strings(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[n
     count = len(ends)
     before, common = data[ends - 1], np.zeros(count, dtype=np.min_scalar_type(int(sizes.max()) + 1))
     starts = None
+    # Pieces that still grow, in the order of their last suffix, and its place.
     active, place = np.arange(count), np.arange(count)
     for size in range(1, int(sizes.max()) + 1):
         order = np.argsort(before, kind="stable")
-        rank = np.empty(len(order), dtype=np.int64)
-        rank[order] = np.arange(len(order))
-        at = rank[place]
+        symbol = before[place]
+        growing = np.zeros(len(order), dtype=bool)
+        growing[place] = True
+        sorted_at, by_symbol = np.flatnonzero(growing[order]), np.argsort(symbol, kind="stable")
+        at = np.empty(len(place), dtype=np.int64)
+        at[by_symbol] = sorted_at
         # The shortest common prefix since the last suffix behind the same byte, and up to the next.
-        limits = np.append(common, common.dtype.type(0))
         last, following = order[np.maximum(at - 1, 0)], order[np.minimum(at + 1, len(order) - 1)]
-        has_last = (at > 0) & (before[last] == before[place])
-        has_next = (at + 1 < len(order)) & (before[following] == before[place])
-        own = np.zeros(len(place), dtype=common.dtype)
-        own[has_last] = _range_minima(limits, last[has_last] + 1, place[has_last] + 1) + 1
-        after = _range_minima(limits, place[has_next] + 1, following[has_next] + 1) + 1
+        has_last = (at > 0) & (before[last] == symbol)
+        has_next = (at + 1 < len(order)) & (before[following] == symbol)
+        # Taken from the last place to the first, so nothing between two stretches is read.
+        stretches = np.empty((len(place), 3), dtype=np.int64)
+        stretches[:, 0] = np.where(has_last, last, place) + has_last
+        stretches[:, 1] = place + 1
+        stretches[:, 2] = np.where(has_next, following, place) + 1
+        shortest = np.minimum.reduceat(np.append(common, common.dtype.type(0)), stretches[::-1].ravel()).reshape(-1, 3)[::-1] + common.dtype.type(1)
+        own, after = np.where(has_last, shortest[:, 0], common.dtype.type(0)), shortest[has_next, 1]
 
         new = count + at
         total = count + int(np.count_nonzero(before != _END))
@@ -144,7 +156,8 @@ def equal_strings(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[n
         if size >= length:
             starts = np.full(total, -1, dtype=np.int64) if starts is None else _merged(old, starts)
             starts[new] = ends[active] - size
-        active, place = active[longer], new[longer]
+        by_symbol = by_symbol[longer[by_symbol]]
+        active, place = active[by_symbol], new[by_symbol]
     whole = np.flatnonzero(starts >= 0)
     # Suffixes in between are shorter than a window, so they end a run of equal ones too.
     return starts[whole], common[whole] < length
@@ -157,16 +170,6 @@ def _merged(old: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _range_minima(values: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """The smallest of ``values[low:high]`` for each pair."""
-    # From the last range to the first, so that nothing between two ranges is read.
-    order = np.argsort(-highs, kind="stable")
-    pairs = np.stack([lows[order], highs[order]], axis=1).ravel()
-    out = np.empty(len(lows), dtype=values.dtype)
-    out[order] = np.minimum.reduceat(values, pairs)[::2] if len(pairs) else 0
-    return out
-
-
 def _first_runs(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Of the windows in these pieces, the runs that stand nowhere earlier."""
     offsets = np.frombuffer(batch.column("piece").buffers()[1], dtype=np.int32)[batch.column("piece").offset :][: batch.num_rows + 1].astype(np.int64)
@@ -269,22 +272,36 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def windows(batch: pa.RecordBatch) -> _Windows:
         return _Windows(*utf8_bytes(batch.column("text")), length, anchor)
 
+    def open_runs(batch: pa.RecordBatch, found: _Windows) -> np.ndarray:
+        return np.flatnonzero(~_listed(batch, "unique", found.run_hashes, found.run_texts))
+
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = windows(batch)
         _, first, times = np.unique(_in_text(found.run_hashes, found.run_texts), return_index=True, return_counts=True)
         columns = [pa.array(found.run_hashes[first].view(np.int64)), batch.column("key").take(pa.array(found.run_texts[first])), pa.array(times)]
         return pa.RecordBatch.from_arrays(columns, names=["anchor", "key", "times"])
 
+    def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = windows(batch)
+        chosen = open_runs(batch, found)
+        columns = [pa.array(found.run_hashes[chosen].view(np.int64)), pa.array(found.piece_hashes(chosen).view(np.int64)), batch.column("key").take(pa.array(found.run_texts[chosen]))]
+        return pa.RecordBatch.from_arrays(columns, names=["anchor", "piece", "key"])
+
     def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = windows(batch)
-        chosen = _open_runs(batch, found)
+        chosen = open_runs(batch, found)
+        hashes, texts = found.piece_hashes(chosen), found.run_texts[chosen]
+        held = np.flatnonzero(_listed(batch, "held", hashes, texts))
+        # Within a text, a piece counts where it stands first.
+        _, first = np.unique(_in_text(hashes[held], texts[held]), return_index=True)
+        chosen = chosen[held[first]]
         hashes, parts, starts = found.pieces(chosen)
         own = pa.array(found.run_texts[chosen])
         return pa.RecordBatch.from_arrays([hashes, parts, batch.column("key").take(own), batch.column("twin").take(own), pa.array(starts)], names=["anchor", "piece", "key", "twin", "start"])
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = windows(batch)
-        chosen = _open_runs(batch, found)
+        chosen = open_runs(batch, found)
         edges = np.zeros(len(found.data) + 1, dtype=np.int32)
         # Windows with a repeated anchor, without those that stand nowhere earlier.
         lows = found.starts[found.runs[chosen]]
@@ -292,7 +309,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         np.add.at(edges, lows + found.run_sizes[chosen], -1)
         lists = batch.column("firsts")
         text = np.repeat(np.arange(batch.num_rows), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        start, count = (lists.flatten().field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("start", "windows"))
+        twin, start, count = (lists.flatten().field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("twin", "start", "windows"))
+        own = twin == batch.column("twin").to_numpy()[text]
+        text, start, count = text[own], start[own], count[own]
         np.add.at(edges, found.borders[text] + start, -1)
         np.add.at(edges, found.borders[text] + start + count, 1)
         repeated = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
@@ -310,14 +329,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         columns = [batch.column("doc_id"), pa.array(np.diff(found.borders)), pa.array(np.diff(removed)), pa.array(np.diff(spans)), pa.array(values, pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
+    # All joins are on the document alone, so the texts are shuffled once.
     counted = _mapped(docs.select("key", "text"), anchors, "anchor long, key long, times long").groupBy("anchor").agg(F.min("key").alias("key"), F.sum("times").alias("times"))
     unique = counted.where("times = 1").groupBy("key").agg(F.collect_list("anchor").alias("unique"))
     open_docs = docs.join(unique, "key", "left")
-    distinct = _dealt_out(written(_distinct(_mapped(open_docs, pieces, _PIECES)), "pieces"), length, anchor)
+    first_holders = _mapped(open_docs, holders, "anchor long, piece long, key long").groupBy("anchor", "piece").agg(F.min("key").alias("key"))
+    held = first_holders.groupBy("key").agg(F.collect_list("piece").alias("held"))
+    distinct = _dealt_out(_mapped(open_docs.join(held, "key"), pieces, _PIECES), length, anchor)
     sorted_pieces = distinct.repartition("anchor").sortWithinPartitions("anchor")
     firsts = sorted_pieces.mapInArrow(lambda batches: (_first_runs(batch, length) for batch in _collections(batches)), "key long, twin long, start long, windows long")
-    firsts = firsts.groupBy("key", "twin").agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
-    return _mapped(open_docs.join(firsts, ["key", "twin"], "left"), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    firsts = firsts.groupBy("key").agg(F.collect_list(F.struct("twin", "start", "windows")).alias("firsts"))
+    return _mapped(open_docs.join(firsts, "key", "left"), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def byte_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
