@@ -329,13 +329,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         columns = [batch.column("doc_id"), pa.array(np.diff(found.borders)), pa.array(np.diff(removed)), pa.array(np.diff(spans)), pa.array(values, pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    # All joins are on the document alone, so the texts are shuffled once.
+    # All joins are on the document alone, so one shuffle of the texts serves several.
     counted = _mapped(docs.select("key", "text"), anchors, "anchor long, key long, times long").groupBy("anchor").agg(F.min("key").alias("key"), F.sum("times").alias("times"))
-    unique = counted.where("times = 1").groupBy("key").agg(F.collect_list("anchor").alias("unique"))
+    unique = written(counted.where("times = 1").groupBy("key").agg(F.collect_list("anchor").alias("unique")), "unique-anchors")
     open_docs = docs.join(unique, "key", "left")
     first_holders = _mapped(open_docs, holders, "anchor long, piece long, key long").groupBy("anchor", "piece").agg(F.min("key").alias("key"))
     held = first_holders.groupBy("key").agg(F.collect_list("piece").alias("held"))
-    distinct = _dealt_out(_mapped(open_docs.join(held, "key"), pieces, _PIECES), length, anchor)
+    distinct = _dealt_out(written(_mapped(open_docs.join(held, "key"), pieces, _PIECES), "pieces"), length, anchor)
     sorted_pieces = distinct.repartition("anchor").sortWithinPartitions("anchor")
     firsts = sorted_pieces.mapInArrow(lambda batches: (_first_runs(batch, length) for batch in _collections(batches)), "key long, twin long, start long, windows long")
     firsts = firsts.groupBy("key").agg(F.collect_list(F.struct("twin", "start", "windows")).alias("firsts"))
