@@ -5,6 +5,8 @@ small fitted results brought to the driver only when their size is checked.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -58,42 +60,45 @@ def lookup_join(
     return big.join(small, list(on), how)
 
 
+#: Accuracy of the sketch that brackets a median: ranks are off by n / SKETCH at most.
+SKETCH = 10_000
+
+
 def exact_group_median(
     df: DataFrame, keys: Sequence[str], value: str, median_col: str = "median", count_col: str = "n_known"
 ) -> DataFrame:
     """Exact median of the known (non-null, non-NaN) values of ``value`` per group.
 
-    For an even count it is the mean of the two middle values. Rows are first
-    reduced to ``(keys, value, count)`` with a map-side partial aggregate, so a
-    hot group costs one row per distinct value, not one per input row; the
-    running count is then a window over those distinct values, which sorts and
-    spills instead of holding a whole group in memory. Groups without a known
-    value are absent from the result.
+    For an even count it is the mean of the two middle values. A mergeable
+    quantile sketch first gives two values per group that the middle must lie
+    between. A second pass counts what is below them and how often each value
+    between them occurs, so only about one value in two thousand is shuffled and
+    put in order, however large a group is. Groups without a known value are
+    absent from the result.
     """
     keys = list(keys)
-    counts = (
-        df.where(is_known(value))
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    by_value = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(
-        *keys,
-        value,
-        F.sum("_cnt").over(by_value).alias("_cum"),
-        F.sum("_cnt").over(whole).alias("_n"),
+    known = df.where(is_known(value)).select(*keys, F.col(value).alias("_value"))
+    margin = 3.0 / SKETCH
+    ends = F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], SKETCH)
+    brackets = known.groupBy(*keys).agg(ends.alias("_ends"), F.count(F.lit(1)).alias("_n"))
+    brackets = brackets.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_ends")[0].alias("_low"), F.col("_ends")[1].alias("_high"), "_n")
+    local = materialize_small(brackets)
+    same_group = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    near = known.join(brackets if local is None else F.broadcast(local), same_group).where(F.col("_value") <= F.col("_high"))
+    # All values below the bracket count as one.
+    counts = near.groupBy(*keys, F.when(F.col("_value") >= F.col("_low"), F.col("_value")).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.first("_n").alias("_n")
     )
+    upto = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_value")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_cum", F.sum("_cnt").over(upto))
     lower = F.floor((F.col("_n") + 1) / 2)
     upper = F.floor(F.col("_n") / 2) + 1
     picked = ranked.groupBy(*keys).agg(
-        F.max("_n").alias(count_col),
-        F.min(F.when(F.col("_cum") >= lower, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= upper, F.col(value))).alias("_hi"),
-    )
-    return picked.select(
-        *keys, F.col(count_col), ((F.col("_lo") + F.col("_hi")) / 2).alias(median_col)
+        F.first("_n").alias(count_col),
+        F.min(F.when(F.col("_cum") >= lower, F.col("_value"))).alias("_lo"),
+        F.min(F.when(F.col("_cum") >= upper, F.col("_value"))).alias("_hi"),
     )
+    return picked.select(*keys, count_col, ((F.col("_lo") + F.col("_hi")) / 2).alias(median_col))
 
 
 def exact_median(df: DataFrame, value: str) -> float | None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,7 @@ from steerage.operators import encode, linear, search, split, transformer, trees
 from steerage.plans.passengers import prepared
 from steerage.session import path_exists, run_dir, stable_dir
 from steerage.sources.params import tuned_parameters
-from steerage.sources.sinks import write_predictions
+from steerage.sources.sinks import write_predictions, write_table
 from steerage.sources.tables import read_table
 
 
@@ -47,7 +48,9 @@ def _key(*parts) -> str:
 
 def _labelled_split(features: DataFrame, fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(fit rows, holdout rows) of the labelled part, stratified by label."""
-    marked = split.stratified_split(encode.training_rows(features), fraction=fraction, seed=seed).persist()
+    folder = run_dir(features.sparkSession, "holdout")
+    write_table(split.stratified_split(encode.training_rows(features), fraction=fraction, seed=seed), folder)
+    marked = features.sparkSession.read.parquet(folder)
     return marked.where(F.col("split") == "train").drop("split"), marked.where(F.col("split") == "holdout").drop("split")
 
 
@@ -194,7 +197,7 @@ def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSet
     ``transformer.TRAINING_ROWS`` of the rows are fitted on, unless ``all_rows``.
     """
     if all_rows:
-        settings = transformer.with_enough_shards(settings, packed_fit)
+        settings = transformer.spread_over_cores(settings, packed_fit)
     else:
         packed_fit = transformer.bounded(packed_fit)
     key = _key("net", vars(settings), _cards(vocab), fingerprint(packed_fit))
@@ -287,9 +290,7 @@ def fit_families(spark: SparkSession, features: DataFrame, fit_rows: DataFrame,
     """Fit the three families on ``fit_rows``; encoders come from all labelled rows.
     The network takes a bounded sample of them, unless ``all_rows``.
 
-    The fits run one after another: under the default FIFO scheduler, the
-    boosted trees' many small per-level jobs would otherwise queue behind
-    the network's long CPU-bound tasks.
+    The trees' many small jobs and the network's few long ones run side by side.
     """
     settings = settings or {}
     train = encode.training_rows(features)
@@ -298,11 +299,11 @@ def fit_families(spark: SparkSession, features: DataFrame, fit_rows: DataFrame,
         _design_with_label(fit_rows, scaler, vocab), encode.design_terms(scaler, vocab),
         settings.get("C", linear.TUNED_C),
     )
-    tree_model = _tree_model(spark, fit_rows, vocab, settings.get("trees", trees.TreeSettings()))
-    net = _net_model(
-        spark, encode.pack_model_inputs(fit_rows, scaler, vocab), vocab, settings.get("net", transformer.NetSettings()), all_rows
-    )
-    return FittedFamilies(scaler, vocab, lin, tree_model, net)
+    packed = encode.pack_model_inputs(fit_rows, scaler, vocab)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        tree_model = pool.submit(_tree_model, spark, fit_rows, vocab, settings.get("trees", trees.TreeSettings()))
+        net = pool.submit(_net_model, spark, packed, vocab, settings.get("net", transformer.NetSettings()), all_rows)
+        return FittedFamilies(scaler, vocab, lin, tree_model.result(), net.result())
 
 
 def holdout_model_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:

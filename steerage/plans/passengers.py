@@ -121,24 +121,16 @@ def impute_fare_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def prepared(spark: SparkSession, base_dir: str, fit_part: str | None = None) -> DataFrame:
-    """Nine features per row, checked by the null gate before it is returned."""
-    features = impute.prepare_features(read_passengers(spark, base_dir), fit_part)
-    audit.null_gate(features)
-    return features
-
-
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     out = run_dir(spark, job)
     write_table(df, out)
     return spark.read.parquet(out)
 
 
-def _prepared_table(spark: SparkSession, base_dir: str, fit_part: str | None, job: str) -> DataFrame:
-    """Compute the features once, write them, then gate on the written table
-    (a columnar scan), failing the job if any feature is still missing."""
-    features = impute.prepare_features(read_passengers(spark, base_dir), fit_part)
-    written = _written(spark, features, job)
+def prepared(spark: SparkSession, base_dir: str, fit_part: str | None = None, job: str = "prepared") -> DataFrame:
+    """Nine features per row, computed once and written. The null gate then reads
+    the written table and fails the job if any feature is still missing."""
+    written = _written(spark, impute.prepare_features(read_passengers(spark, base_dir), fit_part), job)
     audit.null_gate(written)
     return written
 
@@ -146,12 +138,12 @@ def _prepared_table(spark: SparkSession, base_dir: str, fit_part: str | None, jo
 def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the prepared table (nine complete features, statistics fitted on
     both parts), check it with the null gate, and return it."""
-    return _prepared_table(spark, base_dir, None, "prepared")
+    return prepared(spark, base_dir)
 
 
 def prepare_features_train_only(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the prepared table with statistics fitted on labelled rows only."""
-    return _prepared_table(spark, base_dir, R.TRAIN, "prepared_train_only")
+    return prepared(spark, base_dir, R.TRAIN, "prepared_train_only")
 
 
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:

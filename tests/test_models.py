@@ -211,4 +211,5 @@ def test_refit_takes_every_labelled_row(spark, small_dir, monkeypatch):
     monkeypatch.setattr(transformer, "fit_net", lambda rows, cards, settings: fitted.append((rows.count(), settings.shards)) or fit(rows, cards, settings))
     M.refit_predict_vote(spark, small_dir)
     n_rows = encode.training_rows(prepared(spark, small_dir)).count()
-    assert fitted == [(n_rows, -(-n_rows // transformer.SHARD_ROWS))] and n_rows > transformer.TRAINING_ROWS
+    shards = min(-(-n_rows // transformer.SHARD_ROWS), spark.sparkContext.defaultParallelism - 1)
+    assert fitted == [(n_rows, max(shards, 1))] and n_rows > transformer.TRAINING_ROWS
