@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, Str
 from pyspark.sql.utils import AnalysisException
 
 from steerage import recipe as R
-from steerage.operators import encode, linear, search, split, transformer, trees
+from steerage.operators import encode, leafwise, linear, search, split, transformer, trees
 from steerage.plans.passengers import prepared
 from steerage.session import path_exists, run_dir, stable_dir
 from steerage.sources.params import tuned_parameters
@@ -46,7 +46,7 @@ def _key(*parts) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
 
 
-def _labelled_split(features: DataFrame, fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def holdout_split(features: DataFrame, fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(fit rows, holdout rows) of the labelled part, stratified by label."""
     folder = run_dir(features.sparkSession, "holdout")
     write_table(split.stratified_split(encode.training_rows(features), fraction=fraction, seed=seed), folder)
@@ -57,7 +57,7 @@ def _labelled_split(features: DataFrame, fraction: float = 0.2, seed: int = 42)
 # ------------------------------------------------------------ logistic regression
 
 
-def _design_with_label(rows: DataFrame, scaler, vocab) -> DataFrame:
+def design_with_label(rows: DataFrame, scaler, vocab) -> DataFrame:
     slots = [scaler.column(c) for c in scaler.means]
     for f in vocab.values:
         slots += vocab.one_hot(f)
@@ -68,7 +68,7 @@ def fit_linear(features: DataFrame, fit_rows: DataFrame, C: float = linear.TUNED
     """Encoders fitted on all labelled rows; weights fitted on ``fit_rows``."""
     train = encode.training_rows(features)
     scaler, vocab = encode.Standardizer.fit(train), encode.Vocabulary.fit(train)
-    fit = linear.fit_logistic(_design_with_label(fit_rows, scaler, vocab), encode.design_terms(scaler, vocab), C)
+    fit = linear.fit_logistic(design_with_label(fit_rows, scaler, vocab), encode.design_terms(scaler, vocab), C)
     return fit, scaler, vocab
 
 
@@ -84,7 +84,7 @@ def score_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     features = prepared(spark, base_dir)
     fit, scaler, vocab = fit_linear(features, encode.training_rows(features))
     rows = features.where(F.col(R.PART) == R.PREDICT)
-    return fit.score(_design_with_label(rows, scaler, vocab))
+    return fit.score(design_with_label(rows, scaler, vocab))
 
 
 def tune_logistic_regression(
@@ -96,9 +96,9 @@ def tune_logistic_regression(
     features = prepared(spark, base_dir)
     train = encode.training_rows(features)
     scaler, vocab = encode.Standardizer.fit(train), encode.Vocabulary.fit(train)
-    fit_rows, holdout = _labelled_split(features)
-    design_fit = _design_with_label(fit_rows, scaler, vocab).persist()
-    design_hold = _design_with_label(holdout, scaler, vocab).persist()
+    fit_rows, holdout = holdout_split(features)
+    design_fit = design_with_label(fit_rows, scaler, vocab).persist()
+    design_hold = design_with_label(holdout, scaler, vocab).persist()
     terms = encode.design_terms(scaler, vocab)
     width = len(terms)
     previous: list[linear.LinearFit] = []
@@ -145,7 +145,7 @@ def fit_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tuned boosted trees fitted on the training side of the holdout, labelling the holdout rows."""
     features = prepared(spark, base_dir)
     vocab = encode.Vocabulary.fit(encode.training_rows(features))
-    fit_rows, holdout = _labelled_split(features)
+    fit_rows, holdout = holdout_split(features)
     model = _tree_model(spark, fit_rows, vocab, trees.TreeSettings())
     return trees.score_trees(model, holdout, vocab, keep=(R.ID, R.LABEL))
 
@@ -154,7 +154,7 @@ def boosted_trees_early_stopping(spark: SparkSession, base_dir: str) -> DataFram
     """Best round, rounds run and best holdout log loss of trees stopped after 100 idle rounds."""
     features = prepared(spark, base_dir)
     vocab = encode.Vocabulary.fit(encode.training_rows(features))
-    fit_rows, holdout = _labelled_split(features)
+    fit_rows, holdout = holdout_split(features)
     stop = trees.fit_trees_early_stopping(fit_rows, holdout, vocab)
     schema = StructType(
         [StructField("best_round", IntegerType()), StructField("rounds_run", IntegerType()),
@@ -182,7 +182,7 @@ def _packed(features: DataFrame) -> tuple[DataFrame, encode.Vocabulary]:
     return encode.pack_model_inputs(features, scaler, vocab), vocab
 
 
-def _cards(vocab: encode.Vocabulary) -> list[int]:
+def vocabulary_sizes(vocab: encode.Vocabulary) -> list[int]:
     return [max(vocab.cardinality(f), 1) for f in vocab.values]
 
 
@@ -200,9 +200,9 @@ def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSet
         settings = transformer.spread_over_cores(settings, packed_fit)
     else:
         packed_fit = transformer.bounded(packed_fit)
-    key = _key("net", vars(settings), _cards(vocab), fingerprint(packed_fit))
+    key = _key("net", vars(settings), vocabulary_sizes(vocab), fingerprint(packed_fit))
     path = stable_dir(spark, "models", f"net_{key}")
-    shape = settings.shape(len(R.NUMERIC_FEATURES), _cards(vocab))
+    shape = settings.shape(len(R.NUMERIC_FEATURES), vocabulary_sizes(vocab))
     try:
         row = spark.read.schema(_WEIGHTS).parquet(path).first()
     except AnalysisException:
@@ -210,7 +210,7 @@ def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSet
     if row is not None:
         flat = np.frombuffer(row["weights"], dtype=np.float32).copy()
         return transformer.TrainedNet(shape, flat, json.loads(row["history"]))
-    net = transformer.fit_net(packed_fit, _cards(vocab), settings)
+    net = transformer.fit_net(packed_fit, vocabulary_sizes(vocab), settings)
     blob = net.flat.astype(np.float32).tobytes()
     spark.createDataFrame([(bytearray(blob), json.dumps(net.history))], _WEIGHTS).write.mode("append").parquet(path)
     return net
@@ -246,9 +246,9 @@ def transformer_validation_history(spark: SparkSession, base_dir: str) -> DataFr
     features = prepared(spark, base_dir)
     train = encode.training_rows(features)
     scaler, vocab = encode.Standardizer.fit(train), encode.Vocabulary.fit(train)
-    fit_rows, holdout = (encode.pack_model_inputs(rows, scaler, vocab) for rows in _labelled_split(features))
+    fit_rows, holdout = (encode.pack_model_inputs(rows, scaler, vocab) for rows in holdout_split(features))
     fit_rows = transformer.bounded(fit_rows)
-    net = transformer.fit_net(fit_rows, _cards(vocab), transformer.NetSettings(), validation=holdout, patience=5)
+    net = transformer.fit_net(fit_rows, vocabulary_sizes(vocab), transformer.NetSettings(), validation=holdout, patience=5)
     schema = StructType(
         [StructField("epoch", IntegerType()), StructField("train_loss", DoubleType()),
          StructField("val_loss", DoubleType()), StructField("val_accuracy", DoubleType())]
@@ -296,7 +296,7 @@ def fit_families(spark: SparkSession, features: DataFrame, fit_rows: DataFrame,
     train = encode.training_rows(features)
     scaler, vocab = encode.Standardizer.fit(train), encode.Vocabulary.fit(train)
     lin = linear.fit_logistic(
-        _design_with_label(fit_rows, scaler, vocab), encode.design_terms(scaler, vocab),
+        design_with_label(fit_rows, scaler, vocab), encode.design_terms(scaler, vocab),
         settings.get("C", linear.TUNED_C),
     )
     packed = encode.pack_model_inputs(fit_rows, scaler, vocab)
@@ -309,7 +309,7 @@ def fit_families(spark: SparkSession, features: DataFrame, fit_rows: DataFrame,
 def holdout_model_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy on one stratified holdout of each family, their vote and the majority class."""
     features = prepared(spark, base_dir)
-    fit_rows, holdout = _labelled_split(features)
+    fit_rows, holdout = holdout_split(features)
     families = fit_families(spark, features, fit_rows)
     labelled = families.label(holdout, [R.ID, R.LABEL])
     vote = ((F.col("ft_transformer") + F.col("lightgbm") + F.col("logistic_regression")) >= 2).cast("int")
@@ -388,3 +388,14 @@ def refit_predict_vote(spark: SparkSession, base_dir: str, file_id: int | None =
         write_predictions(written.select(R.ID, F.col(name).alias(R.LABEL)), os.path.join(folder, name))
     write_predictions(written, os.path.join(folder, "vote"))
     return written.select(R.ID, *R.FAMILIES, R.LABEL)
+
+
+def leafwise_boosted_trees(spark: SparkSession, base_dir: str, rounds: int = 100) -> DataFrame:
+    """Trees grown best leaf first, with L1 and L2 penalties, fitted on the training
+    side of the holdout and labelling the holdout rows. By 100 rounds the holdout
+    loss has stopped falling."""
+    features = prepared(spark, base_dir)
+    vocab = encode.Vocabulary.fit(encode.training_rows(features))
+    fit_rows, holdout = holdout_split(features)
+    model = leafwise.fit_leafwise(fit_rows, vocab, leafwise.LeafwiseSettings(rounds=rounds))
+    return model.score(holdout, keep=(R.ID, R.LABEL))

@@ -34,7 +34,7 @@ def newton_logistic(x, y, C, iters=50):
 def test_logistic_matches_newton(spark, tiny_dir):
     features = prepared(spark, tiny_dir)
     fit, scaler, vocab = M.fit_linear(features, encode.training_rows(features))
-    design = M._design_with_label(encode.training_rows(features), scaler, vocab).collect()
+    design = M.design_with_label(encode.training_rows(features), scaler, vocab).collect()
     x = np.array([r["features"] for r in design])
     y = np.array([r[R.LABEL] for r in design], dtype=float)
     want = newton_logistic(x, y, linear.TUNED_C)
@@ -48,7 +48,7 @@ def test_wide_designs_reach_the_same_weights(spark, tiny_dir):
     features = prepared(spark, tiny_dir)
     rows = encode.training_rows(features)
     scaler, vocab = encode.Standardizer.fit(rows), encode.Vocabulary.fit(rows)
-    design, terms = M._design_with_label(rows, scaler, vocab), encode.design_terms(scaler, vocab)
+    design, terms = M.design_with_label(rows, scaler, vocab), encode.design_terms(scaler, vocab)
     narrow, wide = linear.fit_logistic(design, terms), linear.fit_logistic(design, terms, newton_width=0)
     assert np.allclose(wide.coefficients, narrow.coefficients, rtol=1e-6, atol=1e-8)
     assert wide.intercept == pytest.approx(narrow.intercept, rel=1e-6, abs=1e-8)
@@ -58,7 +58,7 @@ def test_logistic_logit_column_matches_model(spark, tiny_dir):
     features = prepared(spark, tiny_dir)
     fit, scaler, vocab = M.fit_linear(features, encode.training_rows(features))
     rows = features.where(F.col(R.PART) == R.PREDICT)
-    by_model = {r[R.ID]: r["probability"] for r in fit.score(M._design_with_label(rows, scaler, vocab)).collect()}
+    by_model = {r[R.ID]: r["probability"] for r in fit.score(M.design_with_label(rows, scaler, vocab)).collect()}
     logit = fit.logit(encode.design_slots(scaler, vocab))
     for r in rows.select(R.ID, logit.alias("z")).collect():
         assert 1 / (1 + math.exp(-r["z"])) == pytest.approx(by_model[r[R.ID]], abs=1e-9)
@@ -84,7 +84,7 @@ def test_tree_runs_are_prefixes(spark, tiny_dir):
 def test_trees_stop_after_idle_rounds_and_keep_the_best(spark, tiny_dir):
     features = prepared(spark, tiny_dir)
     vocab = encode.Vocabulary.fit(encode.training_rows(features))
-    fit_rows, holdout = M._labelled_split(features)
+    fit_rows, holdout = M.holdout_split(features)
     settings = trees.TreeSettings(learning_rate=0.5, max_depth=4)
     fit = trees.fit_trees_early_stopping(fit_rows, holdout, vocab, settings, patience=4)
     assert fit.rounds_run == fit.best_round + 4 and len(fit.trees) == fit.best_round
@@ -189,7 +189,7 @@ def test_search_records_each_trial(spark, tiny_dir):
 
 def test_three_families_label_every_row(spark, tiny_dir):
     features = prepared(spark, tiny_dir)
-    fit_rows, holdout = M._labelled_split(features)
+    fit_rows, holdout = M.holdout_split(features)
     small = {
         "trees": trees.TreeSettings(rounds=5),
         "net": transformer.NetSettings(embed_dim=8, num_heads=2, ff_dim_factor=2, num_layers=1, epochs=2, shards=2),
