@@ -73,6 +73,10 @@ def age_group_medians(derived: DataFrame, keys: tuple[str, ...] = ("Pclass", "Ti
     )
 
 
+#: Columns of the prepared table behind ids and label.
+FEATURE_ORDER = ("Age", "Fare", "FamilySize", "IsAlone", "Pclass", "Sex", "Embarked", "Title", "Deck")
+
+
 @dataclass(frozen=True)
 class ImputationModel:
     """Fitted statistics: the port mode, age medians and fare medians."""
@@ -151,18 +155,10 @@ def prepare_features(passengers: DataFrame, fit_part: str | None = None) -> Data
     """
     derived = derive_features(passengers)
     fit_rows = None if fit_part is None else F.col(R.PART) == F.lit(fit_part)
-    filled = apply_imputation(derived, fit_imputation(derived, fit_rows))
-    return filled.select(
-        R.ID,
-        R.PART,
-        F.col(R.LABEL).cast("int").alias(R.LABEL),
-        "Age",
-        "Fare",
-        "FamilySize",
-        "IsAlone",
-        "Pclass",
-        "Sex",
-        "Embarked",
-        "Title",
-        "Deck",
-    )
+    return complete_features(derived, fit_imputation(derived, fit_rows))
+
+
+def complete_features(derived: DataFrame, model: ImputationModel, keep: tuple[str, ...] = (R.ID, R.PART)) -> DataFrame:
+    """The nine model features of derived rows, filled with fitted statistics."""
+    filled = apply_imputation(derived, model)
+    return filled.select(*keep, F.col(R.LABEL).cast("int").alias(R.LABEL), *FEATURE_ORDER)

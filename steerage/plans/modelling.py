@@ -203,17 +203,29 @@ def _net_model(spark, packed_fit: DataFrame, vocab, settings: transformer.NetSet
     key = _key("net", vars(settings), vocabulary_sizes(vocab), fingerprint(packed_fit))
     path = stable_dir(spark, "models", f"net_{key}")
     shape = settings.shape(len(R.NUMERIC_FEATURES), vocabulary_sizes(vocab))
+    stored = load_net(spark, path, shape)
+    if stored is not None:
+        return stored
+    net = transformer.fit_net(packed_fit, vocabulary_sizes(vocab), settings)
+    save_net(spark, net, path)
+    return net
+
+
+def save_net(spark: SparkSession, net: transformer.TrainedNet, path: str) -> None:
+    """Write a network's weights and history as one Parquet row."""
+    blob = net.flat.astype(np.float32).tobytes()
+    spark.createDataFrame([(bytearray(blob), json.dumps(net.history))], _WEIGHTS).write.mode("append").parquet(path)
+
+
+def load_net(spark: SparkSession, path: str, shape) -> transformer.TrainedNet | None:
+    """A network written by ``save_net``, or None if there is none."""
     try:
         row = spark.read.schema(_WEIGHTS).parquet(path).first()
     except AnalysisException:
         row = None
-    if row is not None:
-        flat = np.frombuffer(row["weights"], dtype=np.float32).copy()
-        return transformer.TrainedNet(shape, flat, json.loads(row["history"]))
-    net = transformer.fit_net(packed_fit, vocabulary_sizes(vocab), settings)
-    blob = net.flat.astype(np.float32).tobytes()
-    spark.createDataFrame([(bytearray(blob), json.dumps(net.history))], _WEIGHTS).write.mode("append").parquet(path)
-    return net
+    if row is None:
+        return None
+    return transformer.TrainedNet(shape, np.frombuffer(row["weights"], dtype=np.float32).copy(), json.loads(row["history"]))
 
 
 def train_tabular_transformer(spark: SparkSession, base_dir: str) -> DataFrame:
