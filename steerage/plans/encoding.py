@@ -7,9 +7,10 @@ applied to every prepared row. Splits and mini-batches take the labelled rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from steerage import recipe as R
-from steerage.operators import encode, split
+from steerage.operators import codes, encode, split
 from steerage.plans.passengers import prepared
 
 
@@ -26,14 +27,24 @@ def standardize_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training vocabulary of each categorical feature with codes and cardinality."""
-    features = prepared(spark, base_dir)
-    return encode.Vocabulary.fit(encode.training_rows(features)).to_frame(spark)
+    train = encode.training_rows(prepared(spark, base_dir))
+    try:
+        return encode.Vocabulary.fit(train).to_frame(spark)
+    except encode.VocabularyTooLargeError:
+        large = codes.value_codes(train)
+        sizes = large.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("cardinality"))
+        return large.join(F.broadcast(sizes), "feature").select("feature", "value", F.col("code").cast("int").alias("code"), "cardinality")
 
 
 def ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorical features as training-vocabulary codes, -1 when unseen."""
     features = prepared(spark, base_dir)
-    return encode.ordinal_encode(features, encode.Vocabulary.fit(encode.training_rows(features)))
+    train = encode.training_rows(features)
+    try:
+        return encode.ordinal_encode(features, encode.Vocabulary.fit(train))
+    except encode.VocabularyTooLargeError:
+        coded = codes.with_codes(features, codes.value_codes(train))
+        return coded.select(R.ID, R.PART, *[F.col(name).cast("int").alias(name) for name in R.CATEGORICAL_FEATURES])
 
 
 def one_hot_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

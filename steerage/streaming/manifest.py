@@ -36,13 +36,13 @@ def ingest_batch(batch: DataFrame, out: str) -> None:
     spark = batch.sparkSession
     lines = batch.select("file_id", "line_no", "line")
     lines.write.mode("append").partitionBy("file_id").parquet(_landing(out))
-    touched = [r["file_id"] for r in lines.select("file_id").distinct().collect()]
-    if not touched:
+    if lines.isEmpty():
         return
+    touched = lines.select(F.col("file_id").cast("long")).distinct()
     landed = (
         spark.read.schema(manifest.LINES_SCHEMA)
         .parquet(_landing(out))
-        .where(F.col("file_id").isin(touched))
+        .join(touched, "file_id", "left_semi")
         .dropDuplicates(["file_id", "line_no"])
     )
     parsed = manifest.parse_lines(landed).withColumn(
