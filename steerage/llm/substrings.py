@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.llm.tables import corpus_table
-from steerage.llm.textarrays import Words, find_words, inside_texts, joined_words, mix, small_batches, window_hashes
+from steerage.llm.textarrays import Words, find_words, inside_texts, joined_words, mix, small_batches, spaced_words, window_hashes
 
 #: Consecutive words that must repeat before any of them is removed.
 WINDOW_WORDS = 20
@@ -90,12 +90,13 @@ def _mapped(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], s
     return docs.mapInArrow(run, schema)
 
 
-def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS, spacing: bool = False) -> DataFrame:
     """Remove each word covered by a window of ``length`` words that also starts
     earlier: in a smaller doc_id, or before it in the same document.
 
-    Returns doc_id, n_words, n_removed and kept (the words left, joined by one
-    space). Words are what stands between spaces, tabs and line ends. A null or
+    Returns doc_id, n_words, n_removed and kept: the words left, joined by one
+    space or, with ``spacing``, with the line ends, indents and other white space
+    that stood before each of them. Words are what stands between spaces, tabs and line ends. A null or
     empty text has no words. A null doc_id counts as the smallest. Rows that
     share a doc_id count as one document whose rows don't repeat each other.
     Other columns play no part."""
@@ -122,7 +123,8 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
         keep = np.cumsum(edges[:-1]) == 0
         kept = np.concatenate([[0], np.cumsum(keep)])[words.borders]
         sizes = np.diff(words.borders)
-        columns = [batch.column("doc_id"), pa.array(sizes), pa.array(sizes - np.diff(kept)), joined_words(words, keep)]
+        left = spaced_words(words, batch.column("text"), keep) if spacing else joined_words(words, keep)
+        columns = [batch.column("doc_id"), pa.array(sizes), pa.array(sizes - np.diff(kept)), left]
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
 
     rows = "hash long, key long, times long"

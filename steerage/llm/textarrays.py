@@ -163,3 +163,18 @@ def joined_words(words: Words, keep: np.ndarray) -> pa.Array:
     # The last word's space is left out: each text but the first starts behind one.
     pieces = [out[start : max(stop - 1, start)].tobytes().decode() for start, stop in zip(borders[:-1], borders[1:], strict=True)]
     return pa.array(pieces, pa.string())
+
+
+def spaced_words(words: Words, texts: pa.Array, keep: np.ndarray) -> pa.Array:
+    """Each text without the words not marked in ``keep`` and the white space
+    before them; every other byte stays."""
+    _, offsets = utf8_bytes(texts)
+    # What belongs to a word starts where the one before it ends, or with its text.
+    before = np.maximum(np.concatenate([[0], words.ends])[:-1], offsets[:-1][words.text_of()])
+    edges = np.zeros(len(words.data) + 1, dtype=np.int64)
+    np.add.at(edges, before[~keep], 1)
+    np.add.at(edges, words.ends[~keep], -1)
+    stays = np.cumsum(edges[:-1]) == 0
+    borders = np.concatenate([[0], np.cumsum(stays)])[offsets]
+    out = words.data[stays]
+    return pa.array([out[start:stop].tobytes().decode() for start, stop in zip(borders[:-1], borders[1:], strict=True)], pa.string())

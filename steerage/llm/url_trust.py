@@ -1,13 +1,17 @@
 """Judge page URLs by rules and, where none applies, by the link graph.
 
-Trust spreads from hosts with allowed pages along their links; distrust spreads
-from blocked hosts against the links, to those that point at them. Both are
-personalised PageRank walks over host-to-host edges, run together as DataFrame
-joins. A host is blocked if it has gathered more distrust than trust.
+Trust is a personalised PageRank from hosts with allowed pages along their
+links, as a share of the PageRank that a host gathers from everywhere. Distrust
+runs against the links from blocked hosts: it is the chance that a reader who
+follows a host's links ends up at a blocked one. Both are shares, so they mean
+the same in a table of any size. A host is blocked if its distrust reaches a
+threshold and exceeds its trust.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +25,10 @@ RULES = [
     ("org", "/fr/", "allow"),
 ]
 DAMPING = 0.85
-WALK_STEPS = 8
-#: Distrust beyond trust, as a share of both; less is rounding.
-LEAST_DISTRUST = 1e-9
+#: Distrust that blocks a host. One whose links all lead to blocked hosts has 0.85.
+LEAST_DISTRUST = 0.5
+#: The walks go on until no share changes by more than this.
+SETTLED = 1e-3
 
 
 def lower_ascii(text: Column) -> Column:
@@ -50,24 +55,32 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Trust and distrust of every host that a walk reaches: host, trust, distrust.
-
-    ``seeds`` holds (host, kind) with kind 1 for trusted and -1 for blocked. The
-    seeds of a kind share a mass of one."""
-    forward = links.select(F.lit(1).alias("kind"), "origin", "target", "links")
-    back = links.select(F.lit(-1).alias("kind"), F.col("target").alias("origin"), F.col("origin").alias("target"), "links")
-    edges = forward.unionByName(back)
-    out = edges.groupBy("kind", "origin").agg(F.sum("links").alias("all"))
-    edges = written(edges.join(out, ["kind", "origin"]).select("kind", "origin", "target", (F.col("links") / F.col("all")).alias("share")), "host-edges")
-    counts = seeds.groupBy("kind").agg(F.count("*").alias("seeds"))
-    start = written(seeds.join(counts, "kind").select("kind", "host", (1 / F.col("seeds")).alias("mass")), "host-seeds")
+    """Trust and distrust, from 0 to 1, of every host that has links or is a seed.
+
+    ``links`` holds (origin, target, links) and ``seeds`` (host, kind) with kind 1
+    for trusted and -1 for blocked hosts, whose distrust is 1. A reader stays
+    at a blocked host and goes on from any other with the chance ``DAMPING``."""
+    blocked = seeds.where("kind = -1").select(F.col("host").alias("origin"))
+    out = links.groupBy("origin").agg(F.sum("links").alias("all"))
+    shares = links.join(out, "origin").select("origin", "target", (F.col("links") / F.col("all") * DAMPING).alias("share"))
+    back = shares.join(blocked, "origin", "left_anti").select(F.lit(-1).alias("kind"), F.col("target").alias("host"), F.col("origin").alias("next"), "share")
+    edges = written(shares.select(F.lit(1).alias("kind"), F.col("origin").alias("host"), F.col("target").alias("next"), "share").unionByName(back), "host-edges")
+    # Forwards, every host starts a walk of its own, and those of trusted hosts also count as trust.
+    hosts = links.select(F.explode(F.array("origin", "target")).alias("host")).distinct().selectExpr("1 kind", "host", "0D mass", "1D whole")
+    first = F.when(F.col("kind") == 1, 0.0).otherwise(1.0)
+    sources = seeds.select("kind", "host", F.lit(1.0).alias("mass"), first.alias("whole"))
+    lone = seeds.where("kind = 1").join(hosts.select("host"), "host", "left_anti").selectExpr("1 kind", "host", "0D mass", "1D whole")
+    start = written(hosts.unionByName(sources).unionByName(lone).groupBy("kind", "host").agg(F.sum("mass").alias("mass"), F.sum("whole").alias("whole")), "host-seeds")
+    share = F.when(F.col("kind") == 1, F.col("mass") / F.col("whole")).otherwise(F.col("mass"))
     ranks = start
-    if not edges.isEmpty():
-        again = start.withColumn("mass", F.col("mass") * (1 - DAMPING))
-        for _ in range(WALK_STEPS):
-            moved = ranks.withColumnRenamed("host", "origin").join(edges, ["kind", "origin"]).select("kind", F.col("target").alias("host"), (F.col("mass") * F.col("share") * DAMPING).alias("mass"))
-            ranks = written(again.unionByName(moved).groupBy("kind", "host").agg(F.sum("mass").alias("mass")), "host-ranks")
-    side = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0))
+    for _ in range(0 if edges.isEmpty() else math.ceil(math.log(SETTLED, DAMPING))):
+        moved = ranks.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("mass") * F.col("share")).alias("mass"), (F.col("whole") * F.col("share")).alias("whole"), F.lit(0.0).alias("before"))
+        before = ranks.select("kind", "host", F.lit(0.0).alias("mass"), F.lit(0.0).alias("whole"), share.alias("before"))
+        steps = start.withColumn("before", F.lit(0.0)).unionByName(moved).unionByName(before)
+        ranks = written(steps.groupBy("kind", "host").agg(*[F.sum(name).alias(name) for name in ("mass", "whole", "before")]), "host-ranks")
+        if ranks.agg(F.max(F.abs(share - F.col("before")))).head()[0] <= SETTLED * (1 - DAMPING):
+            break
+    side = lambda kind: F.max(F.when(F.col("kind") == kind, share).otherwise(0.0))
     return ranks.groupBy("host").agg(side(1).alias("trust"), side(-1).alias("distrust"))
 
 
@@ -75,7 +88,7 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     """Host, path, rule and verdict of every page's URL.
 
     A null URL or one without ``://`` has an empty host and path and is allowed,
-    as is a host that neither walk reaches. A null html has no links. One row
+    as is a host without links. A null html has no links. One row
     comes back per input row; other columns play no part."""
     url = F.coalesce("url", F.lit(""))
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -87,8 +100,8 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     # A host with both kinds of pages speaks for neither side.
     kind = F.when(F.col("allowed") & ~F.coalesce("blocked", F.lit(False)), 1).when(F.col("blocked") & ~F.coalesce("allowed", F.lit(False)), -1)
     seeds = per_host.select("host", kind.alias("kind")).where("kind IS NOT NULL")
-    trust = spread(host_links(parsed), seeds).where(F.col("distrust") - F.col("trust") > LEAST_DISTRUST * (F.col("distrust") + F.col("trust"))).select("host", F.lit("block").alias("spread"))
-    judged = ruled.drop("html").join(trust, "host", "left")
+    distrusted = spread(host_links(parsed), seeds).where((F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("spread"))
+    judged = ruled.drop("html").join(distrusted, "host", "left")
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", "spread", F.lit("allow")).alias("verdict"))
 
 

@@ -101,6 +101,35 @@ def test_distrust_reaches_hosts_whatever_the_number_of_blocked_ones(spark):
     assert [row.verdict for row in rows] == ["block", "block"]
 
 
+def test_trust_and_distrust_equal_solved_equations(spark):
+    draw = np.random.default_rng(4)
+    counts = draw.integers(1, 9, (40, 40)) * (draw.random((40, 40)) < 0.08)
+    np.fill_diagonal(counts, 0)
+    trusted, blocked = np.arange(40) % 9 == 1, np.arange(40) % 9 == 2
+    links = spark.createDataFrame([(f"h{at}", f"h{to}", int(counts[at, to])) for at, to in np.argwhere(counts)], "origin string, target string, links long")
+    seeds = spark.createDataFrame([(f"h{at}", 1 if trusted[at] else -1) for at in np.flatnonzero(trusted | blocked)], "host string, kind int")
+    shares = 0.85 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    rank = lambda sources: np.linalg.solve(np.eye(40) - shares.T, sources.astype(float))
+    trust = rank(trusted) / rank(np.ones(40))
+    distrust = np.linalg.solve(np.eye(40) - shares * ~blocked[:, None], blocked.astype(float))
+    rows = url_trust.spread(links, seeds).collect()
+    assert {row.host for row in rows} >= {f"h{at}" for at in np.flatnonzero(counts.sum(axis=0) + counts.sum(axis=1) + trusted + blocked)}
+    for row in rows:
+        assert abs(row.trust - trust[int(row.host[1:])]) < 2e-3 and abs(row.distrust - distrust[int(row.host[1:])]) < 2e-3
+
+
+def test_one_bad_link_among_many_blocks_no_host(spark):
+    link = '<a href="http://{}/">'.format
+    good = "".join(link(f"good{at}.com") for at in range(999))
+    mostly_bad = link("bad.net") * 7 + link("good1.com") * 3
+    chain = [(f"http://c{at}.com/", link(f"c{at - 1}.com" if at else "bad.net")) for at in range(12)]
+    pages = [("http://bad.net/", ""), ("http://portal.com/", good + link("bad.net")), ("http://farm.com/", mostly_bad), *chain, ("http://loop.com/", link("c11.com")), ("http://farm.com/", None)]
+    table = spark.createDataFrame([(at, *page) for at, page in enumerate(pages)], "page_id long, url string, html string")
+    verdicts = [row.verdict for row in url_trust.judge_urls(table).orderBy("page_id").collect()]
+    # The chance to end up at the blocked host falls by 0.85 a link: 0.52 after four, 0.44 after five.
+    assert verdicts == ["block", "allow", "block", *["block"] * 4, *["allow"] * 8, "allow", "block"]
+
+
 def test_leaks_as_they_are_and_with_other_names_and_numbers(spark):
     question = "On Monday the baker Tom sold 12 loaves to Anna and 12 rolls to Ben, then Tom walked 3 km home. How many loaves did Anna buy?"
     changed = question.replace("Tom", "Karl").replace("12", "3,500").replace("Anna", "Eva").replace("km", "miles")

@@ -29,6 +29,13 @@ def test_equals_a_set_of_seen_windows(spark):
         assert got == removed_by_hand(texts, length)
 
 
+def test_what_is_left_keeps_its_white_space(spark):
+    passage = " ".join(f"w{at}" for at in range(25))
+    texts = [passage, f"def f(x):\n    return x\n\n{passage}\n\n\tlast  é line \n", f"  {passage}\n", f"{passage} end", None, "", " a\n b "]
+    rows = remove_repeats(documents(spark, texts), spacing=True).orderBy("doc_id").collect()
+    assert [row.kept for row in rows] == [passage, "def f(x):\n    return x\n\n\tlast  é line \n", "\n", " end", "", "", " a\n b "]
+
+
 def test_empty_table_and_repeated_ids(spark):
     docs = documents(spark, invented_texts(2, 4))
     assert remove_repeats(docs.where("false")).count() == 0
