@@ -32,10 +32,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take out passages that stand earlier in the corpus. Texts without one stay
-    as they are; documents that consist of nothing else go."""
-    cut = substrings.remove_repeats(docs).where("n_removed > 0").groupBy("doc_id").agg(F.min("kept").alias("kept"))
-    left = docs.join(cut, "doc_id", "left").where("kept IS NULL OR kept <> ''")
+    """Take out passages that stand earlier in the corpus. What is left keeps its
+    line ends and indents; documents that consist of nothing else go. Null and
+    empty texts stay as they are."""
+    found = substrings.remove_repeats(docs, spacing=True).where("n_removed > 0")
+    cut = found.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.max(F.expr("n_removed < n_words")).alias("any_left"))
+    left = docs.join(cut, "doc_id", "left").where("coalesce(any_left, true)")
     text = F.coalesce("kept", "text")
     sizes = {"n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))} if "n_chars" in docs.columns else {}
     return left.withColumns({**sizes, "text": text}).select(docs.columns)
