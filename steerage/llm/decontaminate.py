@@ -29,6 +29,9 @@ from steerage.llm.textarrays import find_words, inside_texts, lowered, mix, smal
 WINDOW_WORDS, PLAIN_WORDS = 8, 4
 #: Share of an item's words, or number of its words, that make a leak.
 LEAK_SHARE, LEAK_WORDS = 0.6, 20
+#: An item shorter than a window is no evidence if the corpus would hold it this
+#: often with its words in random order, like "Yes" or "And then".
+BY_CHANCE = 0.5
 #: Benchmark windows that are sent to every task at once (8 bytes each).
 SENT_WINDOWS = 2_000_000
 UNITS = """percent dollars dollar euros euro cents pounds kg km cm mm g m l ml miles mile metres meters feet inches
@@ -203,6 +206,30 @@ def _judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(leaks, columns=["id", "item_id", "matched", "same"])
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each batch holds a word; the count for 0 is that of all its words."""
+    for batch in small_batches(batches):
+        hashes, counts = np.unique(find_words(batch.column("text"), _BREAKS, lower=True, change=_whole_numbers).hashes, return_counts=True)
+        columns = [np.append(hashes.view(np.int64), 0), np.append(counts, counts.sum())]
+        yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in columns], names=["word", "times"])
+
+
+def _without_common_items(known: DataFrame, texts: DataFrame) -> DataFrame:
+    """Benchmark windows without those of short items that texts hold by chance."""
+    short = known.where(F.col("n_words") < WINDOW_WORDS).dropDuplicates(["id"]).select("id", "n_words", F.explode("words").alias("word"))
+    if short.isEmpty():
+        return known
+    asked = short.select("word").unionAll(known.sparkSession.range(1).toDF("word")).distinct()
+    counts = written(texts.select("text").mapInArrow(_word_counts, "word long, times long").join(asked, "word").groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
+    total = counts.where("word = 0").head()
+    if total is None or not total["times"]:
+        return known
+    # The number of words times the share of each of the item's words.
+    expected = F.exp(F.sum(F.log(F.coalesce("times", F.lit(1)) / total["times"]))) * total["times"]
+    common = short.join(counts, "word", "left").groupBy("id").agg(expected.alias("expected")).where(F.col("expected") >= BY_CHANCE)
+    return written(known.join(common.select("id"), "id", "left_anti").select(known.columns), "rare-benchmark-windows")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold a benchmark item, as it is or re-parameterised.
 
@@ -210,16 +237,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item with the most matching words (ties to the smallest), matched_words, and
     changed (true if the passage has other names, numbers or units). A leak
     covers 60 % of an item's words or 20 of them, close together and in order; an
-    item of fewer than eight words must stand there as a whole, even a single
-    word. Null and empty texts leak nothing."""
+    item of fewer than eight words must stand there as a whole, and be rarer than
+    its words are by chance, so a single word never leaks. Null and empty texts
+    leak nothing. Rows that share a doc_id share their leaks, repeated items count
+    once under their smallest id, and other columns play no part."""
     spark = docs.sparkSession
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_windows(batch) for batch in small_batches(batches))
 
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy("text").agg(F.min("item_id").cast("long").alias("id")).select("id", "text")
-    known = written(items.mapInArrow(cut, _SCHEMA), "benchmark-windows")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    known = _without_common_items(written(items.mapInArrow(cut, _SCHEMA), "benchmark-windows"), texts)
     hashes = known.select("hash").distinct()
     lengths = sorted(row[0] for row in known.select(F.size("words")).distinct().collect())
     parts = -(-hashes.count() // SENT_WINDOWS)

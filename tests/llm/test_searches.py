@@ -173,6 +173,16 @@ def test_short_items_and_items_of_names_and_numbers_leak(spark):
     assert [(row.item_id, row.changed) for row in rows] == [(at, False) for at in range(4)] + [(None, False)] * 3
 
 
+def test_short_items_of_common_words_are_no_leak(spark):
+    questions = ["Yes", "It is", "What is the capital of France?"]
+    texts = ["She said yes and left the room.", "It is late, and it is dark. " * 20, "Quiz: what is the capital of France? Paris.", "yes"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = documents(spark, texts)
+    rows = decontaminate.find_leaks(docs.unionAll(docs), items).orderBy("doc_id").collect()
+    assert [row.item_id for row in rows] == [None] * 4 + [2, 2, None, None]
+    assert not decontaminate.find_leaks(docs, items.where("item_id = 0")).where("leaked").count()
+
+
 def test_random_texts_hold_no_leak(spark):
     draw = random.Random(9)
     items = spark.createDataFrame([(at, text) for at, text in enumerate(invented_texts(10, 20))], "item_id long, text string")
