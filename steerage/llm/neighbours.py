@@ -5,13 +5,19 @@ is put in order along a Hilbert curve by a range-partitioned sort. A query is
 compared with the stretch of each curve around its own place; what the curves
 find is merged and ranked by the exact inner product of the original vectors.
 
-Equal vectors are searched once and share their result. A stretch is a fixed
-share of all vectors, met in blocks of bounded size, so neither a block nor a
-task grows with the table.
+How far a stretch must reach is measured: for a bounded sample of queries the
+true neighbours are worked out, and with them how far away they lie on the
+nearest curve. Vectors in clusters need short stretches whatever the table's
+size. Where vectors have no such structure and the stretches together would be
+longer than a curve, a single curve is searched from end to end instead.
+
+Equal vectors are searched once and share their result. Stretches are met in
+blocks of bounded size, so neither a block nor a task grows with the table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +34,10 @@ QUERY_STEP = 20
 CURVES = 16
 #: Dimensions and bits per dimension of the curves; their product is a key's length.
 CURVE_DIMENSIONS, CURVE_BITS = 12, 5
-#: Share of all vectors that a query meets on either side of its place on a curve.
-REACH = 0.04
-#: Vectors in a block.
-BLOCK = 8192
+#: Queries whose true neighbours are worked out, and the share of these that must be within reach.
+SAMPLE, FOUND_SHARE = 256, 0.97
+#: Vectors in a block, at least and at most.
+BLOCKS = 256, 16_384
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -92,8 +98,11 @@ def nearest(vectors: DataFrame, step: int = QUERY_STEP, count: int = NEIGHBOURS)
     distinct = written(usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.max(asks).alias("asks"), F.max(length).alias("length")), "distinct-vectors")
     size, longest = distinct.agg(F.count("*"), F.max("length")).head()
 
-    ordered = _on_curves(distinct, longest)
-    found = _compare(ordered, max(int(np.ceil(size * REACH)), count), count + 1)
+    places = _on_curves(distinct, longest)
+    reach = _reach(distinct, places, count)
+    if 2 * reach * CURVES >= size:
+        places, reach = places.where("curve = 0"), 2 * size
+    found = _compare(places.join(distinct.select("first", "vector"), "first"), places.agg(F.max("place")).head()[0], reach, count + 1)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "found")
     pairs = found.groupBy("query", "found").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)
 
@@ -121,30 +130,55 @@ def _on_curves(distinct: DataFrame, longest: float) -> DataFrame:
             for curve in range(CURVES if batch.num_rows else 0):
                 scaled = vectors[asking] * (longest / lengths[asking])[:, None]
                 for kind, rows, values in ((0, np.arange(len(vectors)), _curve_keys(vectors, rest, longest, curve)), (1, asking, _curve_keys(scaled, np.zeros(len(asking)), longest, curve))):
-                    picked = batch.select(["first", "vector"]).take(pa.array(rows))
-                    columns = [pa.array(np.full(len(rows), curve, np.int32)), pa.array(values), pa.array(np.full(len(rows), kind, np.int32)), *picked.columns]
-                    yield pa.RecordBatch.from_arrays(columns, names=["curve", "key", "kind", "first", "vector"])
+                    columns = [pa.array(np.full(len(rows), curve, np.int32)), pa.array(values), pa.array(np.full(len(rows), kind, np.int32)), batch.column("first").take(pa.array(rows))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["curve", "key", "kind", "first"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
             own = [pa.array(np.full(batch.num_rows, part, np.int32)), pa.array(np.arange(at, at + batch.num_rows))]
             at += batch.num_rows
-            yield pa.RecordBatch.from_arrays([*own, *batch.drop_columns(["key"]).columns], names=["part", "inner", "curve", "kind", "first", "vector"])
+            yield pa.RecordBatch.from_arrays([*own, *batch.drop_columns(["key"]).columns], names=["part", "inner", "curve", "kind", "first"])
 
-    keyed = distinct.mapInArrow(keys, "curve int, key long, kind int, first long, vector array<double>")
+    keyed = distinct.mapInArrow(keys, "curve int, key long, kind int, first long")
     in_order = keyed.repartitionByRange("curve", "key", "first").sortWithinPartitions("curve", "key", "first", "kind")
-    numbered = written(in_order.mapInArrow(number, "part int, inner long, curve int, kind int, first long, vector array<double>"), "curves")
+    numbered = written(in_order.mapInArrow(number, "part int, inner long, curve int, kind int, first long"), "curves")
     # One small row per partition, so a single ordered window over them is enough.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = numbered.groupBy("part").agg(F.count("*").alias("rows")).select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("base"))
-    return numbered.join(bases, "part").select("curve", "kind", "first", "vector", (F.col("base") + F.col("inner")).alias("place"))
+    return numbered.join(bases, "part").select("curve", "kind", "first", (F.col("base") + F.col("inner")).alias("place"))
 
 
-def _compare(ordered: DataFrame, reach: int, keep: int) -> DataFrame:
+def _reach(distinct: DataFrame, places: DataFrame, count: int) -> int:
+    """How far to look on either side of a query so that the wanted share of the
+    sample's true neighbours lies within reach on at least one curve."""
+    sample = distinct.where("asks = 1").orderBy(F.xxhash64("first"), "first").limit(SAMPLE).select("first", "vector").toPandas()
+    if sample.empty:
+        return count
+    asked, queries = np.stack(sample["vector"]), sample["first"].to_numpy()
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"query": [], "found": [], "score": []})
+        for batch in batches:
+            if len(batch):
+                new = _best(queries, asked, batch["first"].to_numpy(), np.stack(batch["vector"]), count + 1)
+                best = pd.concat([best, new] if len(best) else [new]).sort_values(["query", "score", "found"], ascending=[True, False, True]).groupby("query").head(count + 1)
+        yield best
+
+    nearest_first = Window.partitionBy("query").orderBy(F.desc("score"), "found")
+    true = distinct.select("first", "vector").mapInPandas(search, "query long, found long, score double").where("query <> found")
+    true = true.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= count).select("query", "found")
+    asking = places.where("kind = 1").select("curve", F.col("first").alias("query"), F.col("place").alias("own"))
+    others = places.where("kind = 0").select("curve", F.col("first").alias("found"), "place")
+    apart = true.join(asking, "query").join(others, ["curve", "found"]).groupBy("query", "found").agg(F.min(F.abs(F.col("own") - F.col("place"))).alias("apart"))
+    return max(math.ceil(apart.agg(F.percentile("apart", FOUND_SHARE)).head()[0] or 0), count)
+
+
+def _compare(ordered: DataFrame, last: int, reach: int, keep: int) -> DataFrame:
     """Best candidates for every query in each block that its stretch touches."""
-    rows = ordered.where("kind = 0").withColumn("block", F.floor(F.col("place") / BLOCK))
-    touched = F.sequence(F.floor(F.greatest(F.col("place") - reach, F.lit(0)) / BLOCK), F.floor((F.col("place") + reach) / BLOCK))
+    block = min(max(reach, BLOCKS[0]), BLOCKS[1])
+    rows = ordered.where("kind = 0").withColumn("block", F.floor(F.col("place") / block))
+    touched = F.sequence(F.floor(F.greatest(F.col("place") - reach, F.lit(0)) / block), F.floor(F.least(F.col("place") + reach, F.lit(last)) / block))
     queries = ordered.where("kind = 1").withColumn("block", F.explode(touched))
     both = rows.unionByName(queries).repartition("curve", "block").sortWithinPartitions("curve", "block", "kind")
 

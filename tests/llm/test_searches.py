@@ -34,6 +34,44 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(table.where("vec_id > 1999 AND vec_id < 2080")).count() == 0
 
 
+def test_curves_bring_neighbours_together():
+    draw = np.random.default_rng(2)
+    groups = np.repeat(np.arange(200), 25)
+    vectors = draw.standard_normal((200, 32))[groups] + 0.05 * draw.standard_normal((5000, 32))
+    lengths = np.linalg.norm(vectors, axis=1)
+    rest = np.sqrt(lengths.max() ** 2 - lengths**2)
+
+    def within_reach(keys):
+        """Share of pairs of one group that lie within 50 places on any curve."""
+        near = np.zeros((5000, 24), dtype=bool)
+        for key in keys:
+            place = np.argsort(np.argsort(key, kind="stable"))
+            others = np.array([[at for at in range(25 * group, 25 * group + 25)] for group in range(200)])[groups]
+            others = others[others != np.arange(5000)[:, None]].reshape(5000, 24)
+            near |= np.abs(place[others] - place[:, None]) <= 50
+        return near.mean()
+
+    assert within_reach([neighbours._curve_keys(vectors, rest, lengths.max(), curve) for curve in range(neighbours.CURVES)]) > 0.9
+    assert within_reach([draw.permutation(5000) for _ in range(neighbours.CURVES)]) < 0.3
+
+
+def test_clustered_vectors_are_found_on_short_stretches(spark):
+    draw = np.random.default_rng(3)
+    vectors = np.repeat(draw.standard_normal((400, 16)), 25, axis=0) + 0.02 * draw.standard_normal((10_000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(at, vector.tolist()) for at, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    distinct = table.selectExpr("vec_id first", "embedding vector", "int(vec_id % 20 = 0) asks", "1D length")
+    reach = neighbours._reach(distinct, neighbours._on_curves(distinct, 1.0), 20)
+    assert 2 * reach * neighbours.CURVES < 10_000
+    found = {}
+    for row in neighbours.nearest(table).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(500), np.arange(0, 10_000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(found[20 * at] & set(row.tolist())) for at, row in enumerate(best)) >= 0.9 * best.size
+
+
 def test_hilbert_keys_visit_neighbouring_cells():
     cells = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     walk = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
