@@ -1,17 +1,24 @@
 """Find licence notices in whole texts with a positional rare-token index.
 
-Every known notice is a template of words. It is looked up by the words of its
-mandatory key phrase and its rarest others: where a few of them stand in a file
-at the same distance from their places in the template, the notice is likely
-there, and the key phrase then decides. Everything is DataFrame expressions.
+Every known notice is a template of words, indexed by the words of its key
+phrase and by the rarest others, with their places. Where indexed words stand
+in a text at the same distance from their places in a template, the notice is
+likely there, and its mandatory phrase is then checked at that place alone. A
+whole notice whose other words were changed is found that way too. Everything
+is DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import Counter
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerage.llm.tables import corpus_table, written
+from steerage.llm.notices import SHORT as TEMPLATES
+from steerage.llm.notices import WHOLE
+from steerage.llm.tables import corpus_table
 
 #: Phrases that name a licence by themselves, each with its label and rarest word.
 PHRASES = {
@@ -20,26 +27,26 @@ PHRASES = {
     "cc by nc": ("cc-by-nc", "nc"),
 }
 
-#: Notices as (label, words, mandatory key phrase within them).
-TEMPLATES = [
-    ("apache-2", "licensed under the apache license version 2.0", "apache license version 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that", "source and binary forms"),
-    ("cc-by", "licensed under the creative commons attribution 4.0 international license", "creative commons attribution 4"),
-    ("cc-by-sa", "licensed under the creative commons attribution sharealike 4.0 international license", "creative commons attribution sharealike"),
-    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", "distribute this software for any purpose"),
-    ("lgpl-3", "licensed under the gnu lesser general public license version 3", "gnu lesser general public license version 3"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2.0", "mozilla public license v 2"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software released into the public domain"),
-]
-#: Words too common outside notices to be looked up.
-COMMON = {"2", "3", "4", "0", "a", "and", "any", "are", "for", "free", "in", "into", "is", "of", "or", "that", "the", "this", "to", "use", "v", "with"}
-#: Words looked up for a template. No key phrase has more that aren't common.
-RAREST = 6
-#: Looked-up words that must stand at matching places.
-ALIGNED = 2
+#: Words too common outside notices to be indexed.
+COMMON = {"0", "1", "2", "3", "4", "a", "all", "an", "and", "any", "are", "as", "at", "be", "but", "by", "can", "do", "for", "free", "from", "if", "in", "into", "is", "it", "no", "not", "of", "on", "one", "or", "our", "see", "so", "such", "that", "the", "this", "to", "use", "v", "was", "we", "will", "with", "you"}
+#: Indexed words of a short notice (its key phrase has no more) and of a whole one.
+RAREST, RAREST_WHOLE = 6, 12
+#: Indexed words that must stand in place: a key phrase names a licence by
+#: itself, but a phrase that licences share needs half of the notice around it.
+ALIGNED, ALIGNED_WHOLE = 2, 6
+#: Words by which insertions and deletions may shift the parts of a notice.
+SHIFT = 4
+
+
+class Template(NamedTuple):
+    """An indexed notice: its words' places, and the phrase that confirms it."""
+
+    label: str
+    places: dict[str, int]
+    least: int
+    phrase: list[str]
+    phrase_at: int
+
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -60,10 +67,52 @@ def _places(words: str, phrase: str, rare: str) -> Column:
     return F.expr(f"CASE WHEN array_contains({words}, '{rare}') THEN {found} ELSE cast(array() AS array<int>) END")
 
 
-def _template_rows(spark: SparkSession) -> DataFrame:
-    """The postings: template number, word, its place and whether it belongs to the key phrase."""
-    rows = [(at, word, place, word in key.split()) for at, (_, text, key) in enumerate(TEMPLATES) for place, word in enumerate(text.replace(".", " ").split()) if word not in COMMON]
-    return spark.createDataFrame(rows, "template int, word string, place int, in_key boolean")
+def index_notices(holders: dict[str, int]) -> list[Template]:
+    """The index, given how many texts hold each word. Words that stand in few
+    notices come first, then those in few texts; words in no text are no help."""
+    texts = [(label, text.replace(".", " ").split(), phrase.split()) for label, text, phrase in TEMPLATES + WHOLE]
+    shared = Counter(word for _, words, _ in texts for word in set(words))
+    index = []
+    for number, (label, words, phrase) in enumerate(texts):
+        short = number < len(TEMPLATES)
+        known = [word for word in dict.fromkeys(words) if word not in COMMON and words.count(word) == 1 and holders.get(word)]
+        # The key phrase is always indexed, so that it is found whatever stands around it.
+        known.sort(key=lambda word: (not (short and word in phrase), shared[word], holders[word], word))
+        phrase_at = next(at for at in range(len(words)) if words[at : at + len(phrase)] == phrase)
+        places = {word: words.index(word) for word in known[: RAREST if short else RAREST_WHOLE]}
+        index.append(Template(label, places, ALIGNED if short else ALIGNED_WHOLE, phrase, phrase_at))
+    return index
+
+
+def _quoted(words: list[str]) -> str:
+    return ", ".join(f"'{word}'" for word in words)
+
+
+def _notices(index: list[Template]) -> tuple[str, str]:
+    """Expressions over ``words``: the places (template, start) that its indexed
+    words point to, in order, and over these ``hits`` the confirmed notices."""
+    postings: dict[str, list[str]] = {}
+    for number, template in enumerate(index):
+        for word, place in template.places.items():
+            postings.setdefault(word, []).append(f"named_struct('template', {number}, 'start', i - {place})")
+    if not postings:
+        return "cast(array() AS array<struct<template: int, start: int>>)", "cast(array() AS array<struct<label: string, share: double>>)"
+    pointed = " ".join(f"WHEN '{word}' THEN array({', '.join(places)})" for word, places in postings.items())
+    listed = _quoted(sorted(postings))
+    # One indexed word alone can't confirm anything, and most texts have none.
+    hits = f"""CASE WHEN size(array_intersect(words, array({listed}))) >= {ALIGNED} THEN
+        sort_array(flatten(filter(transform(words, (w, i) -> CASE WHEN w IN ({listed}) THEN CASE w {pointed} END END), x -> x IS NOT NULL)))
+        ELSE array() END"""
+    near = f"filter(slice(hits, i + 1, {RAREST_WHOLE}), g -> g.template = h.template AND g.start <= h.start + {SHIFT})"
+    counted = f"transform(hits, (h, i) -> named_struct('template', h.template, 'start', h.start, 'aligned', size({near})))"
+    branches = []
+    for number, template in enumerate(index):
+        same = " AND ".join(f"get(words, c.start + d + {template.phrase_at + at}) = '{word}'" for at, word in enumerate(template.phrase))
+        branches.append(f"WHEN {number} THEN c.aligned >= {template.least} AND exists(sequence(-{SHIFT}, {SHIFT}), d -> coalesce({same}, false))")
+    sure = f"filter({counted}, c -> c.aligned >= {ALIGNED} AND CASE c.template {' '.join(branches)} END)"
+    labels = f"array({_quoted([template.label for template in index])})"
+    sizes = f"array({', '.join(str(max(len(template.places), 1)) for template in index)})"
+    return hits, f"transform({sure}, c -> named_struct('label', get({labels}, c.template), 'share', least(1D, c.aligned / get({sizes}, c.template))))"
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -72,61 +121,29 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_base (places of the base phrases), first_word and
     last_word (the smallest and largest of their starts, or null), base_labels
     and labels (distinct, sorted, comma-joined; labels adds those of the notice
-    templates) and score (the best share of a notice's looked-up words found in
+    templates) and score (the best share of a notice's indexed words found in
     place; 1 where a base phrase stands). A null text is an empty one. One row
-    comes back per input row; rows that share a doc_id share their notices."""
-    spark = docs.sparkSession
-    vocabulary = sorted({word for _, text, _ in TEMPLATES for word in text.replace(".", " ").split()} - COMMON)
-    listed = ", ".join(f"'{word}'" for word in vocabulary)
+    comes back per input row, also where rows share a doc_id or have none; other
+    columns play no part."""
     split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
-    licence_words = f"filter(transform(words, (w, i) -> CASE WHEN w IN ({listed}) THEN named_struct('word', w, 'at', i) END), x -> x IS NOT NULL)"
+    # At most one row per word of the templates, whatever the corpus.
+    vocabulary = sorted({word for _, text, _ in TEMPLATES + WHOLE for word in text.replace(".", " ").split()} - COMMON)
+    held = split.select(F.explode(F.expr(f"array_intersect(words, array({_quoted(vocabulary)}))")).alias("word"))
+    hits, sure = _notices(index_notices({row["word"]: row["count"] for row in held.groupBy("word").count().collect()}))
+
     phrases = [_places("words", phrase, rare).alias(f"base{at}") for at, (phrase, (_, rare)) in enumerate(PHRASES.items())]
-    keys = [_places("words", key, max(key.split(), key=len)).alias(f"key{at}") for at, (_, _, key) in enumerate(TEMPLATES)]
-    placed = split.select("doc_id", "words", *phrases, *keys)
-    # Only a key phrase confirms a notice, so texts without any need no look-up.
-    notice = " OR ".join(f"size(key{at}) > 0" for at in range(len(TEMPLATES)))
-    found = F.expr(f"CASE WHEN {notice} THEN {licence_words} END").alias("found")
-    scanned = written(placed.select(F.size("words").cast("long").alias("n_words"), found, *[name for name in placed.columns if name != "words"]), "licence-words")
-
-    found = scanned.where("size(found) > 0").select("doc_id", F.explode("found").alias("one")).select("doc_id", "one.word", "one.at")
-    # One row per licence word, so both tables below are small whatever the corpus.
-    holders = found.groupBy("word", "doc_id").agg(F.lit(1).alias("one")).groupBy("word").agg(F.count("*").alias("holders"))
-    # Key words come first, so whatever else a file holds, a notice in it has words that align.
-    rarest = Window.partitionBy("template").orderBy(F.desc("in_key"), "holders", "word")
-    postings = _template_rows(spark).join(F.broadcast(holders), "word").withColumn("rank", F.dense_rank().over(rarest)).where(F.col("rank") <= RAREST)
-    aligned = (
-        found.join(F.broadcast(postings.select("template", "word", "place")), "word")
-        .groupBy("doc_id", "template", (F.col("at") - F.col("place")).alias("start"))
-        .agg(F.count("*").alias("aligned"))
-        .where(F.col("aligned") >= ALIGNED)
-    )
-    sizes = F.create_map(*[F.lit(item) for at, (_, text, _) in enumerate(TEMPLATES) for item in (at, float(min(RAREST, len(set(text.replace(".", " ").split()) - COMMON))))])
-    offsets = F.create_map(*[F.lit(item) for at, (_, text, key) in enumerate(TEMPLATES) for item in (at, _offset(text, key))])
-    candidates = aligned.select("doc_id", F.struct("template", (F.col("start") + offsets[F.col("template")]).alias("key_at"), F.least(F.lit(1.0), F.col("aligned") / sizes[F.col("template")]).alias("share")).alias("one"))
-    per_doc = candidates.groupBy("doc_id").agg(F.collect_set("one").alias("candidates"))
-
-    joined = scanned.join(per_doc, "doc_id", "left")
-    keyed = " ".join(f"WHEN {at} THEN array_contains(key{at}, c.key_at)" for at in range(len(TEMPLATES)))
-    verified = joined.withColumn("sure", F.expr(f"filter(coalesce(candidates, array()), c -> CASE c.template {keyed} END)"))
+    verified = split.withColumn("hits", F.expr(hits)).select("doc_id", F.size("words").cast("long").alias("n_words"), *phrases, F.expr(sure).alias("sure"))
     starts = F.concat(*[F.col(f"base{at}") for at in range(len(PHRASES))])
     base = F.array_compact(F.array(*[F.when(F.size(f"base{at}") > 0, F.lit(label)) for at, (label, _) in enumerate(PHRASES.values())]))
-    names = F.array(*[F.lit(label) for label, _, _ in TEMPLATES])
-    more = F.transform("sure", lambda one: F.get(names, one["template"]))
     joined_labels = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return verified.select(
         "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
         F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
-        joined_labels(base).alias("base_labels"), joined_labels(F.concat(base, more)).alias("labels"),
-        F.when(F.size(starts) > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max(F.transform("sure", lambda one: one["share"])), F.lit(0.0))).alias("score"),
+        joined_labels(base).alias("base_labels"), joined_labels(F.concat(base, F.col("sure.label"))).alias("labels"),
+        F.when(F.size(starts) > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("sure.share"), F.lit(0.0))).alias("score"),
     )
 
 
-def _offset(text: str, key: str) -> int:
-    """Where a template's key phrase starts, in words."""
-    words, parts = text.replace(".", " ").split(), key.split()
-    return next(at for at in range(len(words)) if words[at : at + len(parts)] == parts)
-
-
 def licence_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return scan_licences(corpus_table(spark, base_dir, "documents"))

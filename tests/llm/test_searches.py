@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -111,6 +112,44 @@ def test_a_notice_needs_only_its_key_phrase(spark):
     assert [row.labels for row in rows] == ["gpl-3", *[label for label, _, _ in licences.TEMPLATES]]
 
 
+def test_changed_notices_equal_looking_at_every_place(spark):
+    draw = np.random.default_rng(8)
+    notices = [text.replace(".", " ").split() for _, text, _ in licences.TEMPLATES + licences.WHOLE]
+    texts = [" ".join(words) for words in notices]
+    for at in range(120):
+        # Notices with words replaced, left out and added, made up for the test.
+        words = list(notices[at % len(notices)])
+        for _ in range(draw.integers(1, 12)):
+            place = draw.integers(0, len(words))
+            words[place : place + draw.integers(0, 2)] = ["changed"] * draw.integers(0, 2)
+            words = words or ["x"]
+        texts.append(" ".join(["so"] * draw.integers(0, 6) + words + notices[draw.integers(0, len(notices))][: draw.integers(0, 30)]))
+    index = licences.index_notices(Counter(word for text in texts for word in set(text.split())))
+
+    def stands(words, template):
+        pairs = [(start, sum(start <= at - place <= start + licences.SHIFT for word, place in template.places.items() for at in np.flatnonzero(words == word)))
+                 for start in range(-len(notices[-2]), len(words))]
+        near = [start + shift + template.phrase_at for start, aligned in pairs if aligned >= template.least for shift in range(-licences.SHIFT, licences.SHIFT + 1)]
+        return any(at >= 0 and words[at : at + len(template.phrase)].tolist() == template.phrase for at in near)
+
+    rows = licences.scan_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    by_key = 0
+    for text, row in zip(texts, rows, strict=True):
+        expected = {template.label for template in index if stands(np.array(text.split()), template)} | set(filter(None, row.base_labels.split(",")))
+        assert set(filter(None, row.labels.split(","))) == expected
+        by_key += expected <= {label for label, _, key in licences.TEMPLATES if f" {key} " in f" {text} "}
+    # Some notices are recognised although their key phrase was changed.
+    assert by_key < len(texts) - 10
+
+
+def test_whole_notices_are_told_apart(spark):
+    changed = [(label, text.replace("hereby", "herewith").replace("source and binary", "source or binary").replace("unencumbered", "unburdened").replace("for any purpose", "for all purposes")) for label, text, _ in licences.WHOLE]
+    docs = documents(spark, [text for _, text in changed] + [phrase for _, _, phrase in licences.WHOLE if phrase.startswith("the software")])
+    rows = licences.scan_licences(docs.unionAll(docs)).orderBy("doc_id").collect()
+    assert [row.labels for row in rows[::2]] == [label for label, _ in changed] + ["", ""]
+    assert rows[::2] == rows[1::2]
+
+
 def test_url_rules_and_spread_of_distrust(spark):
     link = '<a href="https://{}/x">'.format
     pages = [
