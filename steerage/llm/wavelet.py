@@ -240,9 +240,14 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=["doc_id", "shard", "inner", "n_tokens", "ids_crc32"])
 
     documents = shards.mapInArrow(run, "doc_id long, shard long, inner long, n_tokens long, ids_crc32 long")
-    # One small row per shard, so a single ordered window over them is enough.
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = shards.select("shard", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("base"))
+    # Shards are numbered within the task that wrote them: tasks are added up
+    # first, so no window holds more than one task's shards or one row per task.
+    writer = F.shiftright("shard", 32).alias("writer")
+    earlier = lambda window: F.coalesce(F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = shards.select("shard", writer, "n_tokens")
+    writers = sizes.groupBy("writer").agg(F.sum("n_tokens").alias("n_tokens")).select("writer", earlier(Window.orderBy("writer")).alias("before"))
+    inner = sizes.select("shard", "writer", earlier(Window.partitionBy("writer").orderBy("shard")).alias("within"))
+    bases = inner.join(writers, "writer").select("shard", (F.col("before") + F.col("within")).alias("base"))
     return documents.join(bases, "shard").select("doc_id", (F.col("base") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
 
 
