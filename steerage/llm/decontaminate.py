@@ -32,6 +32,9 @@ LEAK_SHARE, LEAK_WORDS = 0.6, 20
 #: An item shorter than a window is no evidence if the corpus would hold it this
 #: often with its words in random order, like "Yes" or "And then".
 BY_CHANCE = 0.5
+#: From this many items on, a window that they share, like one of a common
+#: instruction, no longer brings documents and items together by itself.
+SHARED_ITEMS = 8
 #: Benchmark windows that are sent to every task at once (8 bytes each).
 SENT_WINDOWS = 2_000_000
 UNITS = """percent dollars dollar euros euro cents pounds kg km cm mm g m l ml miles mile metres meters feet inches
@@ -230,6 +233,32 @@ def _without_common_items(known: DataFrame, texts: DataFrame) -> DataFrame:
     return written(known.join(common.select("id"), "id", "left_anti").select(known.columns), "rare-benchmark-windows")
 
 
+def _shared_windows(known: DataFrame) -> DataFrame:
+    """(hash, item_id) of windows that an item shares with many others and that
+    cover too few of its words for a leak, so that another must match as well.
+    Items that consist of shared windows have none here."""
+    shared = known.groupBy("hash").agg(F.count_distinct("id").alias("holders")).where(F.col("holders") >= SHARED_ITEMS).select("hash")
+    common = known.join(shared, "hash").select("hash", F.col("id").alias("item_id"), "n_words", F.explode(F.expr("sequence(at, at + size(words) - 1)")).alias("place"))
+    covered = common.groupBy("item_id", "n_words").agg(F.count_distinct("place").alias("covered"))
+    too_few = covered.where((F.col("covered") < LEAK_WORDS) & (F.col("covered") < LEAK_SHARE * F.col("n_words"))).select("item_id")
+    return common.select("hash", "item_id").distinct().join(too_few, "item_id").select("hash", "item_id")
+
+
+def matching_windows(matches: DataFrame, known: DataFrame) -> DataFrame:
+    """Each document's windows with the equal ones of items. Windows of an
+    instruction that many items share are compared only where a document and an
+    item have another one in common."""
+    item = known.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("n_words").alias("item_words"), F.col("words").alias("item_values"), "kinds")
+    shared = written(_shared_windows(known), "shared-windows")
+    if shared.isEmpty():
+        return matches.join(item, "hash")
+    matches = written(matches, "benchmark-matches")
+    telling = written(matches.join(item.join(shared, ["hash", "item_id"], "left_anti"), "hash"), "telling-windows")
+    met = telling.select("id", "item_id").distinct()
+    common = matches.join(shared.select("hash").distinct(), "hash", "left_semi").join(met, "id")
+    return telling.unionByName(common.join(item.join(shared, ["hash", "item_id"], "left_semi"), ["hash", "item_id"]))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold a benchmark item, as it is or re-parameterised.
 
@@ -267,8 +296,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if matches is None:
         return own.selectExpr("doc_id", "false leaked", "CAST(NULL AS LONG) item_id", "0L matched_words", "false changed")
 
-    item = known.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("n_words").alias("item_words"), F.col("words").alias("item_values"), "kinds")
-    pairs = matches.where("id IS NOT NULL").drop("kinds", "n_words").join(item, "hash").withColumn("shift", F.col("at") - F.col("item_at"))
+    pairs = matching_windows(matches.where("id IS NOT NULL").drop("kinds", "n_words"), known).withColumn("shift", F.col("at") - F.col("item_at"))
     # Stretches of four item lengths that overlap by half: each holds few windows, and one holds the whole passage.
     stretch = F.expr("explode(array(at div (2 * item_words), at div (2 * item_words) - 1))").alias("stretch")
     stretches = pairs.select("id", "item_id", stretch, "item_words", "shift", "item_at", "item_values", "words", "kinds")

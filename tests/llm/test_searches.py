@@ -260,6 +260,28 @@ def test_short_items_of_common_words_are_no_leak(spark):
     assert not decontaminate.find_leaks(docs, items.where("item_id = 0")).where("leaked").count()
 
 
+def test_a_shared_instruction_multiplies_no_rows(spark, monkeypatch):
+    told = "read each of these lines with care and then choose the right answer"
+    own = invented_texts(12, 30, 18)
+    questions = [f"{told} {text}" for text in own] + [told, f"{told} {own[0][:20]}"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = documents(spark, [told] * 40 + [f"so {text} so" for text in questions[:6]] + [f"{text} so" for text in own[:6]])
+    joined = []
+
+    def counted(matches, known, join=decontaminate.matching_windows):
+        found = join(matches, known)
+        joined.append({row.item_id for row in found.where("id < 40").select("item_id").distinct().collect()})
+        return found
+
+    monkeypatch.setattr(decontaminate, "matching_windows", counted)
+    rows = sorted(map(tuple, decontaminate.find_leaks(docs, items).collect()))
+    monkeypatch.setattr(decontaminate, "SHARED_ITEMS", 1000)
+    assert rows == sorted(map(tuple, decontaminate.find_leaks(docs, items).collect()))
+    assert sum(row[1] for row in rows) >= 46
+    # Documents with nothing but the instruction meet only the items that it mostly makes up.
+    assert joined == [{30, 31}, set(range(32))]
+
+
 def test_random_texts_hold_no_leak(spark):
     draw = random.Random(9)
     items = spark.createDataFrame([(at, text) for at, text in enumerate(invented_texts(10, 20))], "item_id long, text string")
