@@ -279,7 +279,9 @@ def test_a_shared_instruction_multiplies_no_rows(spark, monkeypatch):
     assert rows == sorted(map(tuple, decontaminate.find_leaks(docs, items).collect()))
     assert sum(row[1] for row in rows) >= 46
     # Documents with nothing but the instruction meet only the items that it mostly makes up.
-    assert joined == [{30, 31}, set(range(32))]
+    different = {questions.index(text) for text in questions}
+    assert joined == [{at for at in different if len(told.split()) >= 0.6 * len(questions[at].split())}, different]
+    assert len(joined[0]) < len(joined[1]) / 2
 
 
 def test_random_texts_hold_no_leak(spark):
