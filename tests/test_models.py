@@ -213,3 +213,23 @@ def test_refit_takes_every_labelled_row(spark, small_dir, monkeypatch):
     n_rows = encode.training_rows(prepared(spark, small_dir)).count()
     shards = min(-(-n_rows // transformer.SHARD_ROWS), spark.sparkContext.defaultParallelism - 1)
     assert fitted == [(n_rows, max(shards, 1))] and n_rows > transformer.TRAINING_ROWS
+
+
+def test_saved_trees_score_alike(spark, tiny_dir, scratch_dir):
+    features = prepared(spark, tiny_dir)
+    vocab = encode.Vocabulary.fit(encode.training_rows(features))
+    model = trees.fit_trees(encode.training_rows(features), vocab, trees.TreeSettings(max_depth=7, min_rows_per_leaf=2), rounds=3)
+    assert max(len(tree.values) for tree in model.trees) > 64
+    model.save(spark, f"{scratch_dir}/trees")
+    again = type(model).load(spark, f"{scratch_dir}/trees")
+    assert sorted(again.score(features).collect()) == sorted(model.score(features).collect())
+
+
+def test_stopped_trees_are_those_of_a_plain_fit(spark, tiny_dir):
+    features = prepared(spark, tiny_dir)
+    vocab = encode.Vocabulary.fit(encode.training_rows(features))
+    fit_rows, holdout = M.holdout_split(features)
+    stopped = trees.fit_trees_early_stopping(fit_rows, holdout, vocab, max_rounds=4)
+    plain = trees.fit_trees(fit_rows, vocab, rounds=stopped.best_round)
+    both = stopped.with_probability(trees.with_tree_probability(plain, holdout, "p"), vocab, "q")
+    assert both.where("abs(p - q) > 1e-9").count() == 0
