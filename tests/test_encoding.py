@@ -114,3 +114,18 @@ def test_hot_identical_rows_split_exactly(spark, monkeypatch):
             pos = sorted(r["position"] for r in batches if r["epoch"] == epoch and r["shard"] == shard)
             assert pos == list(range(len(pos)))
     assert len(batches) == 1600
+
+
+@pytest.mark.parametrize("size", [1, 2, 31, 1000])
+def test_each_epoch_reorders_all_places(spark, size):
+    order = split._new_order(F.col("id"), F.lit(size).cast("long"), F.col("epoch"), 3, 42)
+    rows = spark.range(size).withColumn("epoch", F.explode(F.array(*map(F.lit, range(3))))).select("epoch", "id", order.alias("at")).collect()
+    for epoch in range(3):
+        assert sorted(row["at"] for row in rows if row["epoch"] == epoch) == list(range(size))
+
+
+def test_epochs_are_made_without_a_shuffle(spark):
+    plan = split.epoch_batches(_labelled(spark, 300), epochs=4)._jdf.queryExecution().optimizedPlan().toString()
+    # Only what is above the explode of the epochs works on every epoch's rows.
+    above = plan[: plan.index("explode(")]
+    assert "Window" not in above and "Join" not in above and "Repartition" not in above
