@@ -1,5 +1,6 @@
 import pytest
 
+from steerage.operators import audit
 from steerage.plans import passengers as P
 from steerage.plans import passengers_sql as S
 
@@ -134,3 +135,17 @@ def test_lookup_join_beyond_the_broadcast_bound(spark):
     checked = {r["v"]: r["w"] for r in lookup_join(big, small, ["k"], max_rows=5).collect()}
     broadcast = {r["v"]: r["w"] for r in lookup_join(big, small, ["k"], max_rows=50).collect()}
     assert checked == broadcast == {v: (v % 10) * 2 for v in range(100)}
+
+
+def test_every_row_of_conflicting_ids_is_kept_aside(spark, monkeypatch):
+    # Made-up passengers: id 1 twice alike and once with another age, id 2 five times alike, in both tables.
+    monkeypatch.setattr(audit, "_COPIES", 2)
+    columns = "PassengerId long, Survived int, Pclass int, Name string, Sex string, Age double, SibSp int, Parch int, Ticket string, Fare double, Cabin string, Embarked string"
+    row = lambda id, age: (id, 0, 3, None, "male", age, 0, 0, "A", float("nan"), None, "S")
+    table = spark.createDataFrame([row(1, 5.0)] * 3 + [row(1, 6.0)] + [row(2, None)] * 5, columns)
+    rows = audit.marked_duplicates({"train": table, "predict": table.where("PassengerId = 2").drop("Survived")})
+    assert sorted((r["part"], r["PassengerId"]) for r in rows.where("NOT conflict").collect()) == [("predict", 2), ("train", 2)]
+    assert sorted(r["Age"] for r in rows.where("conflict").collect()) == [5.0, 5.0, 5.0, 6.0]
+    assert sorted(map(tuple, audit.dedupe_report(rows).collect())) == [("predict", 2, 5, 1, False, True), ("train", 1, 4, 2, True, False), ("train", 2, 5, 1, False, True)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
