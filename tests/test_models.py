@@ -233,3 +233,13 @@ def test_stopped_trees_are_those_of_a_plain_fit(spark, tiny_dir):
     plain = trees.fit_trees(fit_rows, vocab, rounds=stopped.best_round)
     both = stopped.with_probability(trees.with_tree_probability(plain, holdout, "p"), vocab, "q")
     assert both.where("abs(p - q) > 1e-9").count() == 0
+
+
+def test_packed_designs_are_small_and_exact(spark):
+    draw = np.random.default_rng(5)
+    x = np.hstack([draw.normal(size=(999, 2)), draw.integers(0, 2, (999, 30))])
+    rows = spark.createDataFrame([(line.tolist(), float(at % 2)) for at, line in enumerate(x)], "features array<double>, label double").coalesce(1)
+    small = linear.packed(rows).toPandas()
+    (back, label), *more = linear._unpacked([small])
+    assert not more and np.array_equal(back[:, :-1], x) and np.array_equal(label, np.arange(999) % 2)
+    assert sum(len(part) for part in small["slots"][0]) < x.nbytes / 10
