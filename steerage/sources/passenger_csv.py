@@ -41,6 +41,8 @@ def parse_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
     width = headers.agg(F.max(F.size("header"))).first()[0]
     if width is None:
         raise ValueError(f"no passenger file with a header at {path}")
+    # Where each column is in a file (0: absent) is found once a file, not once a line.
+    places = headers.select("file", *[F.array_position("header", F.lit(name)).cast("int").alias(f"_at_{name}") for name, _ in MANIFEST_COLUMNS])
 
     slots = [f"c{i}" for i in range(width)]
     quoting = {"quote": '"', "escape": '"', "multiLine": True, "emptyValue": ""}
@@ -48,16 +50,17 @@ def parse_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = reader.options(**quoting, **keep_spaces).schema(", ".join(f"{c} string" for c in slots)).csv(path)
     rows = raw.select(F.col("_metadata.file_path").alias("file"), F.array(*slots).alias("fields"))
     names = F.transform("fields", lambda f: F.regexp_replace(F.coalesce(f, F.lit("")), "^\ufeff", ""))
-    rows = rows.where(~_is_header(names))
-    joined = lookup_join(rows, headers, ["file"])
+    # Looking at every name takes long, and few lines need it.
+    rows = rows.where(~(F.concat_ws(",", "fields").contains(REQUIRED[0]) & _is_header(names)))
+    joined = lookup_join(rows, places, ["file"])
 
     present = []
     for name, dtype in MANIFEST_COLUMNS:
-        place = F.array_position("header", F.lit(name)).cast("int")
+        place = F.col(f"_at_{name}")
         text = F.when(place > 0, F.try_element_at("fields", place))
         text = text if isinstance(dtype, StringType) else F.trim(text)
         present.append(F.when(~text.isin(*NULL_TOKENS), text).alias(name))
-    cleaned = joined.select("file", "fields", F.col("header").isNull().alias("_headless"), *present)
+    cleaned = joined.select("file", "fields", F.col(f"_at_{REQUIRED[0]}").isNull().alias("_headless"), *present)
     typed, unreadable = [], F.lit(False)
     for name, dtype in MANIFEST_COLUMNS:
         if isinstance(dtype, StringType):
