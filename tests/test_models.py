@@ -243,3 +243,17 @@ def test_packed_designs_are_small_and_exact(spark):
     (back, label), *more = linear._unpacked([small])
     assert not more and np.array_equal(back[:, :-1], x) and np.array_equal(label, np.arange(999) % 2)
     assert sum(len(part) for part in small["slots"][0]) < x.nbytes / 10
+
+
+def test_packed_designs_leave_a_crowded_partition(spark):
+    rows = spark.range(4000).select(F.array(F.col("id").cast("double")).alias("features"), (F.col("id") % 2).cast("double").alias("label")).coalesce(1)
+    own = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in own}
+    for name, value in own.items():
+        spark.conf.set(name, value)
+    try:
+        held = linear.packed(rows).groupBy(F.spark_partition_id()).agg(F.sum("size").alias("held")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(row["held"] for row in held) == 4000 and max(row["held"] for row in held) <= 1000
