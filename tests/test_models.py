@@ -269,3 +269,12 @@ def test_trials_of_a_search_share_their_passes(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(linear, "fit_penalties", lambda design, terms, penalties: fit(design, terms, penalties) if len(penalties) == 1 else 1 / 0)
     alone = M.tune_logistic_regression(spark, tiny_dir, n_trials=4).collect()
     assert alone == together and all(row["state"] == "COMPLETE" for row in alone)
+
+
+def test_scoring_takes_only_what_the_head_reads():
+    shape = N.NetShape(4, (3, 2), 8, 2, 2, 2)
+    params, draw = N.init_params(shape, 5), np.random.default_rng(2)
+    x_num, x_cat = draw.standard_normal((9, 4)), np.stack([draw.integers(0, c, 9) for c in shape.cardinalities], 1)
+    whole, _ = N.forward(shape, params, x_num, x_cat)
+    short, cache = N.forward(shape, params, x_num, x_cat, logits_only=True)
+    assert np.allclose(whole, short, atol=1e-6) and cache[-1][1] == 1
