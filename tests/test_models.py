@@ -266,3 +266,23 @@ def test_scoring_takes_only_what_the_head_reads():
     whole, _ = N.forward(shape, params, x_num, x_cat)
     short, cache = N.forward(shape, params, x_num, x_cat, logits_only=True)
     assert np.allclose(whole, short, atol=1e-6) and cache[-1][1] == 1
+
+
+def test_training_takes_only_what_the_head_reads():
+    shape = N.NetShape(4, (3, 2), 8, 2, 2, 2)
+    params, draw = N.init_params(shape, 5, dtype=np.float64), np.random.default_rng(2)
+    x_num, x_cat = draw.standard_normal((9, 4)), np.stack([draw.integers(0, c, 9) for c in shape.cardinalities], 1)
+    found = []
+    for short in (False, True):
+        z, cache = N.forward(shape, params, x_num, x_cat, train=True, dropout=0.3, rng=np.random.default_rng(7), logits_only=short)
+        found.append((z, N.backward(shape, params, cache, z / 9)))
+    (whole_z, whole), (short_z, short) = found
+    assert np.allclose(whole_z, short_z) and all(np.allclose(whole[name], short[name]) for name in params)
+
+
+def test_gelu_and_its_slope():
+    x = np.linspace(-6, 6, 40_001)
+    value, slope = N.gelu(x)
+    normal = np.array([0.5 * math.erfc(-v / math.sqrt(2)) for v in x])
+    assert np.allclose(value, x * normal, atol=1e-6)
+    assert np.allclose(slope, normal + x * np.exp(-x * x / 2) / math.sqrt(2 * math.pi), atol=1e-6)
