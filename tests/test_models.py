@@ -215,6 +215,24 @@ def test_refit_takes_every_labelled_row(spark, small_dir, monkeypatch):
     assert fitted == [(n_rows, max(shards, 1))] and n_rows > transformer.TRAINING_ROWS
 
 
+class Given(Exception):
+    """Ends a job where it fits its network, and carries the number of rows."""
+
+
+@pytest.mark.parametrize("job, share", [
+    (M.train_tabular_transformer, 1.0),
+])
+def test_networks_are_fitted_on_the_whole_training_side(spark, small_dir, monkeypatch, job, share):
+    def fit(rows, *_, **__):
+        raise Given(rows.count())
+
+    monkeypatch.setattr(transformer, "fit_net", fit)
+    monkeypatch.setattr(M, "_tree_model", lambda *_: None)
+    with pytest.raises(Given) as given:
+        job(spark, small_dir)
+    assert given.value.args[0] == pytest.approx(share * spark.read.parquet(f"{small_dir}/labelled_passengers.parquet").count(), abs=2)
+
+
 def test_saved_trees_score_alike(spark, tiny_dir, scratch_dir):
     features = prepared(spark, tiny_dir)
     vocab = encode.Vocabulary.fit(encode.training_rows(features))
