@@ -222,6 +222,7 @@ class Given(Exception):
 @pytest.mark.parametrize("job, share", [
     (M.train_tabular_transformer, 1.0),
     (M.transformer_validation_history, 0.8),
+    (M.holdout_model_benchmark, 0.8),
 ])
 def test_networks_are_fitted_on_the_whole_training_side(spark, small_dir, monkeypatch, job, share):
     def fit(rows, *_, **__):
