@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from steerage import recipe as R
 from steerage.operators import encode, linear, tabular_net as N, transformer, trees
-from steerage.plans import modelling as M
+from steerage.plans import modelling as M, serving
 from steerage.plans.passengers import prepared
 
 
@@ -223,6 +223,7 @@ class Given(Exception):
     (M.train_tabular_transformer, 1.0),
     (M.transformer_validation_history, 0.8),
     (M.holdout_model_benchmark, 0.8),
+    (serving.feature_importance, 0.8),
 ])
 def test_networks_are_fitted_on_the_whole_training_side(spark, small_dir, monkeypatch, job, share):
     def fit(rows, *_, **__):
